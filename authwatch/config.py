@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/authwatch/{name}-{uuid.uuid4().hex}"
+
+
+def ship_code() -> None:
+    """Pickle this package's worker functions by value.
+
+    Python workers then run the fold and the streaming state functions
+    without the package being installed on executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["authwatch"])

@@ -27,3 +27,8 @@ def lit_ts(value: str | datetime) -> Column:
 def micros_of(value: str | datetime) -> int:
     delta = instant(value) - _EPOCH
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

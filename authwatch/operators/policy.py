@@ -22,6 +22,7 @@ from authwatch.config import (
     THRESHOLD,
 )
 from authwatch.functions.text import utrim
+from authwatch.functions.time import lit_ts
 
 
 def _setting(setting_id: int) -> Column:
@@ -163,7 +164,7 @@ def with_unblock_time(clients: DataFrame, audit: DataFrame, policy: DataFrame, a
     with a NULL time or a time within the retention days before ``at``.
     """
     settings = F.broadcast(effective_policy(policy))
-    at_col = F.lit(at).cast("timestamp")
+    at_col = lit_ts(at)
     counted = (
         audit.crossJoin(settings)
         .filter(prior_blocks(audit, at_col, F.col("retention_days")))

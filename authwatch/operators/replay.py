@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authwatch.config import BLOCKED, IGNORED, LOGIN_FAILURE, RESET_COUNTER, RULE_GROUP, UNBLOCK
+from authwatch.config import BLOCKED, IGNORED, LOGIN_FAILURE, RESET_COUNTER, RULE_GROUP, UNBLOCK, ship_code
 from authwatch.functions.text import norm_ip, plural
 from authwatch.functions.time import lit_ts, micros_of
 from authwatch.operators.policy import Policy
@@ -265,6 +265,7 @@ def fold_batches(
 def fold(stream: DataFrame, policies: Sequence[Policy], as_of_us: int) -> DataFrame:
     """Run the state machine for each policy over ``stream`` (``STREAM_SCHEMA``)."""
     params = [_Params.of(p) for p in policies]
+    ship_code()
 
     def run(batches):
         return fold_batches(batches, params, as_of_us)

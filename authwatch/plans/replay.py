@@ -146,3 +146,95 @@ def policy_what_if(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 def replay_rule_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return rule_changes(replay_of(spark, tables_dir, as_of).decisions)
+
+
+def country_block_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Which countries produce the most blocks: replay, count per client, sum per country."""
+    from authwatch.operators import audit as au
+    from authwatch.operators import geo
+    from authwatch.plans.geo import country_totals
+
+    t = tables(spark, tables_dir)
+    replay = replay_of(spark, tables_dir, as_of)
+    per_client = au.stat_counts(replay.decisions.unionByName(_failure_actions(replay), allowMissingColumns=True))
+    return country_totals(per_client, geo.dimension(t["geo_responses"]))
+
+
+def _failure_actions(replay: Replay) -> DataFrame:
+    """One 'Login Failure' row per replayed failure (for counting only)."""
+    from authwatch.functions.time import lit_ts as _lit
+
+    kept = replay.failures.filter(F.col("ts") <= _lit(replay.as_of))
+    return kept.select("ip", "ts", F.lit("Login Failure").alias("action"))
+
+
+def blocked_locations_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Locations of every client tracked at ``as_of`` after the replay, newest failure first."""
+    from authwatch.operators import geo
+    from authwatch.plans.geo import locations
+
+    t = tables(spark, tables_dir)
+    state = replay_of(spark, tables_dir, as_of).client_state
+    return locations(state, geo.dimension(t["geo_responses"]))
+
+
+def current_blocks_by_country(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clients blocked (and permanently blocked) or counting at ``as_of``, per country."""
+    from authwatch.operators import geo
+
+    t = tables(spark, tables_dir)
+    state = replay_of(spark, tables_dir, as_of).client_state
+    joined = state.join(geo.dimension(t["geo_responses"]).select("ip", "country_name"), "ip", "left")
+    out = joined.groupBy("country_name").agg(
+        F.count(F.when(F.col("blocked"), 1)).alias("blocked"),
+        F.count(F.when(F.col("blocked") & F.col("unblock_at").isNull(), 1)).alias("permanent"),
+        F.count(F.when(~F.col("blocked"), 1)).alias("counting"),
+    )
+    return out.orderBy(F.col("blocked").desc(), F.col("country_name").asc_nulls_last())
+
+
+def repeat_offenders(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clients blocked at least twice in the retained history plus the replayed period."""
+    t = tables(spark, tables_dir)
+    policy = policy_of(t)
+    replayed = replay_of(spark, tables_dir, as_of).decisions.filter(F.col("action") == BLOCKED).select("ip", "ts")
+    stored = t["audit_history"].filter(F.col("action") == BLOCKED).select("ip", "ts")
+    blocks = stored.unionByName(replayed)
+    if policy.retention_days is not None:
+        cutoff = F.timestamp_add("DAY", F.lit(-policy.retention_days), lit_ts(as_of))
+        blocks = blocks.filter(F.col("ts").isNull() | (F.col("ts") >= cutoff))
+    per_ip = blocks.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("blocks"), F.min("ts").alias("first_blocked_at"), F.max("ts").alias("last_blocked_at")
+    )
+    if policy.block_hours is None:
+        next_hours = F.lit(None).cast("long")
+    else:
+        next_hours = (F.lit(policy.block_hours) + F.col("blocks") * F.lit(policy.penalty_hours)).cast("long")
+    return per_ip.filter(F.col("blocks") >= 2).select(
+        "ip", "blocks", "first_blocked_at", "last_blocked_at", next_hours.alias("next_block_hours")
+    )
+
+
+def refresh_client_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Statistics of the stored history updated with the replayed rows and purged rows.
+
+    The stored statistics are computed once from the history; the replayed
+    rows are added and the rows that retention purges at ``as_of`` are
+    subtracted, as signed per-address deltas.
+    """
+    from authwatch.operators import audit as au
+
+    t = tables(spark, tables_dir)
+    policy = policy_of(t)
+    history = t["audit_history"]
+    replay = replay_of(spark, tables_dir, as_of)
+    added = replay.decisions.select("ip", "ts", "action").unionByName(_failure_actions(replay))
+    if policy.retention_days is None:
+        purged = history.limit(0)
+        purged_added = added.limit(0)
+    else:
+        cutoff = F.timestamp_add("DAY", F.lit(-policy.retention_days), lit_ts(as_of))
+        purged = history.filter(F.col("ts") < cutoff)
+        purged_added = added.filter(F.col("ts") < cutoff)
+    stored = au.client_stats(history)
+    return au.refresh_stats(stored, added, purged.select("ip", "ts", "action").unionByName(purged_added))
