@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # en/em spaces, ideographic space, ...), line/paragraph separators, the
 # information separators 0x1C-0x1F and NEXT LINE. Spark's trim() only strips
 # the ASCII space.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+_WS = r"[\t\n\x{0B}\f\r\p{Z}\x{1C}-\x{1F}\x{85}]"
 _EDGE_WS = rf"^{_WS}+|{_WS}+$"
 
 

@@ -165,9 +165,6 @@ def expand_ranges(allowlist: DataFrame, cidr_requests: DataFrame) -> DataFrame:
     return allowlist.select("ip", "description").unionByName(new)
 
 
-_PREFIXES = F.sequence(F.lit(1), F.lit(32))
-
-
 def range_matches(addresses: DataFrame, ranges: DataFrame, column: str = "ip") -> DataFrame:
     """Pairs (address row, covering range) by masked equi-join.
 

@@ -11,6 +11,7 @@ from authwatch.operators.policy import attach_policy as _attach_policy
 from authwatch.operators.policy import with_reset_time as _with_reset_time
 from authwatch.operators.policy import with_threshold as _with_threshold
 from authwatch.functions.time import utc_date
+from authwatch.plans import sql_parts as _q
 from authwatch.plans.common import accepted_failures, tables
 from authwatch.sources.tables import read_events as _read_events
 
@@ -185,3 +186,95 @@ def with_reset_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter reset time of each accepted failure."""
     t = tables(spark, tables_dir)
     return _with_reset_time(accepted_failures(t).select("seq", "ts", "ip"), t["login_policy"])
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+
+READ_EVENTS_SQL = """
+SELECT seq, ts, event_code, payload FROM login_events
+WHERE seq IS NOT NULL AND ts IS NOT NULL AND event_code IS NOT NULL"""
+
+NORMALIZE_EVENTS_SQL = f"WITH {_q.LEGACY_PARSE.strip()}\nSELECT * FROM normalized"
+
+DROP_LOCAL_SQL = f"WITH {_q.LEGACY_PARSE.strip()}\nSELECT * FROM normalized WHERE ip <> '<local machine>'"
+
+KEEP_MONITORED_SQL = f"""WITH {_q.LEGACY_PARSE.strip()}
+SELECT * FROM normalized WHERE event_code IN (SELECT event_code FROM monitored_events WHERE enabled)"""
+
+DROP_EXCLUDED_SQL = f"""WITH {_q.LEGACY_PARSE.strip()},
+{_q.FILTERS.strip()}
+SELECT * FROM normalized n WHERE NOT EXISTS (SELECT 1 FROM texts WHERE contains(lower(n.message), texts.t))"""
+
+LOGIN_EVENT_INGEST_SQL = f"{_q.ACCEPTED}\nSELECT * FROM accepted"
+
+LOGIN_EVENT_INGEST_HARDENED_SQL = f"""WITH {_q.HARDENED_PARSE.strip()},
+{_q.FILTERS.strip()},
+accepted AS ({_q.accepted("hnormalized")})
+SELECT * FROM accepted"""
+
+QUARANTINED_EVENTS_SQL = f"""WITH {_q.LEGACY_PARSE.strip()},
+{_q.FILTERS.strip()},
+tagged AS (
+  SELECT seq, ts, event_code, payload,
+    CASE WHEN payload IS NULL THEN 'null_payload'
+         WHEN event_code NOT IN (18456, 17828, 17832, 17836) THEN 'unsupported_code'
+         WHEN ip IS NULL OR ip = '' THEN 'no_address'
+         WHEN ip = '<local machine>' THEN 'local'
+         WHEN event_code NOT IN (SELECT event_code FROM monitored) THEN 'not_monitored'
+         WHEN EXISTS (SELECT 1 FROM texts WHERE contains(lower(message), texts.t)) THEN 'excluded'
+    END AS reason
+  FROM parsed_all
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+REDELIVERED_EVENTS_SQL = """
+SELECT seq, CAST(count(*) AS BIGINT) AS copies,
+       arg_min(ts, (ts, payload IS NOT NULL, payload)) AS ts,
+       arg_min(event_code, (ts, payload IS NOT NULL, payload)) AS event_code,
+       arg_min(payload, (ts, payload IS NOT NULL, payload)) AS payload
+FROM login_events WHERE seq IS NOT NULL AND ts IS NOT NULL AND event_code IS NOT NULL
+GROUP BY seq HAVING count(*) > 1"""
+
+SPOOFED_CLIENT_TAGS_SQL = f"""WITH {_q.LEGACY_PARSE.strip()},
+both_ways AS (SELECT seq, ts, ip AS legacy_ip, {_q.hardened_ip("f", _q.last_tag_index("f"))} AS hardened_ip, f[1] AS user_field
+              FROM parsed)
+SELECT * FROM both_ways WHERE legacy_ip <> '' AND hardened_ip <> '' AND legacy_ip <> hardened_ip"""
+
+EXCLUDED_MESSAGE_COUNTS_SQL = f"""WITH {_q.LEGACY_PARSE.strip()},
+guarded AS (SELECT * FROM normalized WHERE ip <> '<local machine>'
+            AND event_code IN (SELECT event_code FROM monitored_events WHERE enabled))
+SELECT m.filter_id, m.filter_text,
+       CAST((SELECT count(*) FROM guarded g
+             WHERE m.filter_text IS NOT NULL AND m.filter_text <> ''
+               AND contains(lower(g.message), lower(m.filter_text))) AS BIGINT) AS matched
+FROM message_filters m"""
+
+EVENT_CODE_DAILY_SQL = f"""{_q.ACCEPTED},
+acc AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, event_code, count(*) AS n FROM accepted GROUP BY ALL)
+SELECT r.day, r.event_code, r.raw_rows, CAST(coalesce(acc.n, 0) AS BIGINT) AS accepted
+FROM (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, event_code, CAST(count(*) AS BIGINT) AS raw_rows FROM raw GROUP BY ALL) r
+LEFT JOIN acc USING (day, event_code)"""
+
+LATE_EVENT_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT seq, ts FROM login_events WHERE seq IS NOT NULL AND ts IS NOT NULL AND event_code IS NOT NULL),
+l AS (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM s)
+SELECT seq, ts, greatest(coalesce(epoch_us(seen) - epoch_us(ts), 0), 0) / 1e6 AS lateness_seconds
+FROM l WHERE (epoch_us(seen) - epoch_us(ts)) / 1e6 > 3600"""
+
+ATTACH_POLICY_SQL = f"""{_q.ACCEPTED},
+{_q.POLICY.strip()}
+SELECT a.seq, a.ts, a.ip, s.reset_minutes, s.threshold, s.block_hours, s.penalty_hours, s.retention_days
+FROM accepted a CROSS JOIN settings s"""
+
+WITH_THRESHOLD_SQL = f"""{_q.ACCEPTED},
+{_q.POLICY.strip()},
+risky AS (SELECT DISTINCT lower(user_name) AS u FROM accounts WHERE coalesce(disabled, FALSE) OR coalesce(is_admin, FALSE))
+SELECT a.seq, a.ts, a.ip, a.user_name,
+       CAST(CASE WHEN a.event_code IN (17828, 17832, 17836) OR lower(a.user_name) IN (SELECT u FROM risky) THEN 1
+                 ELSE s.threshold END AS INTEGER) AS threshold
+FROM accepted a CROSS JOIN settings s"""
+
+WITH_RESET_TIME_SQL = f"""{_q.ACCEPTED},
+{_q.POLICY.strip()}
+SELECT a.seq, a.ts, a.ip, a.ts + to_minutes(s.reset_minutes) AS reset_at
+FROM accepted a CROSS JOIN settings s"""
