@@ -24,7 +24,11 @@ from authwatch.config import LOGIN_FAILED, PACKET_MESSAGES, PARSED_CODES
 from authwatch.functions.text import norm_ip, utrim
 
 TAG = "[CLIENT: "
-# Text between the first tag and the field's last ']' (greedy, across lines).
+# Text between a tag and the last ']' of the same comma field: the match
+# cannot cross a comma, so the leftmost match lies in the first field that
+# holds a tag followed later by ']', and the greedy group runs to that
+# field's last ']'.
+_FIELD_TAG = r"\[CLIENT: ([^,]*)\]"
 _TAGGED = r"(?s)\[CLIENT: (.*)\]"
 
 
@@ -45,23 +49,32 @@ def _packet_message(code: Column) -> Column:
 
 
 def legacy_address(payload: Column) -> Column:
-    """Address of the first field holding ``[CLIENT: `` followed later by ``]``."""
-    tagged = F.filter(_fields(payload), lambda f: f.rlike(_TAGGED))
-    return F.when(F.size(tagged) > 0, _tag_address(F.get(tagged, 0)))
+    """Address of the first field holding ``[CLIENT: `` followed later by ``]``.
+
+    NULL when no field has one; '' when the tag is empty.
+    """
+    return F.when(payload.rlike(_FIELD_TAG), norm_ip(F.regexp_extract(payload, _FIELD_TAG, 1)))
 
 
-def _last_tag_index(fields: Column) -> Column:
-    """1-based index of the last field containing the tag, 0 if none."""
-    flags = F.reverse(F.transform(fields, lambda f: f.contains(TAG)))
-    pos = F.array_position(flags, True)
-    return F.when(pos > 0, F.size(fields) - pos + 1).otherwise(F.lit(0))
+def _last_tag_index(payload: Column) -> Column:
+    """1-based index of the last comma field containing the tag, 0 if none.
+
+    The last occurrence is found on the reversed text; its field index is one
+    more than the number of commas before it. String functions only, so the
+    expression stays inside generated code.
+    """
+    from_end = F.locate(TAG[::-1], F.reverse(payload))
+    start = F.length(payload) - from_end - len(TAG) + 2
+    before = F.substring(payload, F.lit(1), start - 1)
+    commas = F.length(before) - F.length(F.regexp_replace(before, ",", ""))
+    return F.when(from_end > 0, commas + 1).otherwise(F.lit(0))
 
 
 def hardened_address(payload: Column) -> Column:
     """Address of the last field containing ``[CLIENT: ``."""
-    fields = _fields(payload)
-    idx = _last_tag_index(fields)
-    return F.when(idx > 0, _tag_address(F.get(fields, (idx - 1).cast("int"))))
+    idx = _last_tag_index(payload)
+    field = F.get(_fields(payload), (idx - 1).cast("int"))
+    return F.when(idx > 0, _tag_address(field))
 
 
 def parse_events(raw: DataFrame, mode: str = "legacy") -> DataFrame:
@@ -91,7 +104,7 @@ def _parsed_columns(raw: DataFrame, mode: str) -> DataFrame:
         user = utrim(F.get(fields, 0))
         message = F.coalesce(utrim(F.get(fields, 1)), F.lit(""))
     else:
-        idx = _last_tag_index(fields)
+        idx = _last_tag_index(F.col("payload"))
         ip = hardened_address(F.col("payload"))
         user = utrim(F.get(fields, 0))
         between = F.when(idx > 2, F.array_join(F.slice(fields, 2, idx - 2), ",")).otherwise(F.lit(""))
