@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.operators import allowlist as al
+from authwatch.plans import sql_parts as _q
 from authwatch.plans.common import accepted_failures, failure_coverage, tables
 
 
@@ -51,3 +52,18 @@ def allowlist_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowlist_range_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.merge_ranges(tables(spark, tables_dir)["cidr_requests"])
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+ADDRESS_KEYS_SQL = f"""
+SELECT ip, {_q.ipv4_num("ip")} AS ip_num, {_q.ipv4_text(_q.ipv4_num("ip"))} AS ip_text FROM client_status"""
+
+ALLOWLIST_RANGES_SQL = f"""WITH {_q.RANGES.strip()}
+SELECT seq, lo, hi, CAST(prefix_len AS INTEGER) AS prefix_len,
+       coalesce(description, {_q.ipv4_text("lo")} || '/' || CAST(prefix_len AS VARCHAR)) AS description, added_at
+FROM ranges"""
+
+ALLOWLIST_MATCH_SQL = f"""{_q.ACCEPTED},
+{_q.RANGES.strip()},
+{_q.coverage("accepted").strip()}
+SELECT * FROM coverage"""

@@ -50,3 +50,38 @@ def daily_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.groupBy(utc_date(F.col("ts")).alias("log_date"), "action").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("ip").alias("clients")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+CLIENT_STATS_SQL = """
+SELECT ip,
+  CAST(count(*) FILTER (WHERE action = 'Blocked') AS BIGINT) AS blocks,
+  CAST(count(*) FILTER (WHERE action = 'Unblock') AS BIGINT) AS unblocks,
+  CAST(count(*) FILTER (WHERE action = 'Login Failure') AS BIGINT) AS login_failures,
+  CAST(count(*) FILTER (WHERE action = 'Ignored') AS BIGINT) AS ignores,
+  CAST(count(*) FILTER (WHERE action = 'Reset Counter') AS BIGINT) AS counter_resets,
+  CAST(count(*) AS BIGINT) AS total
+FROM audit_history GROUP BY ip"""
+
+APPLY_RETENTION_SQL = """
+WITH s AS (SELECT max(value) FILTER (WHERE setting_id = 5) AS days FROM login_policy)
+SELECT a.ip, a.log_seq, a.ts, a.action, a.description FROM audit_history a, s
+WHERE a.ts IS NULL OR s.days IS NULL OR s.days <= 0
+   OR a.ts >= TIMESTAMPTZ '2026-03-30 12:00:00+00' - to_days(s.days)"""
+
+AUDIT_LOG_ARCHIVE_SQL = """
+WITH s AS (SELECT max(value) FILTER (WHERE setting_id = 5) AS days FROM login_policy)
+SELECT a.ip, a.log_seq, a.ts, a.action, a.description, CAST(timezone('UTC', a.ts) AS DATE) AS log_date
+FROM audit_history a, s
+WHERE a.ts IS NULL OR s.days IS NULL OR s.days <= 0
+   OR a.ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - to_days(s.days)"""
+
+RULE_CHANGES_SQL = """
+SELECT log_seq, ts, CASE WHEN action = 'Blocked' THEN 'add' ELSE 'remove' END AS op, ip,
+       'failed-login block' AS rule_group, 'failed-login block - ' || ip AS rule_name
+FROM audit_history WHERE action IN ('Blocked', 'Unblock')"""
+
+DAILY_AUDIT_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS log_date, action,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT ip) AS BIGINT) AS clients
+FROM audit_history GROUP BY ALL"""

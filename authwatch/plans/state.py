@@ -11,6 +11,7 @@ from authwatch.operators import allowlist as al
 from authwatch.operators import audit as au
 from authwatch.operators import state as st
 from authwatch.operators.policy import effective_policy, with_unblock_time
+from authwatch.plans import sql_parts as _q
 from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, accepted_failures, policy_of, tables
 
 
@@ -175,3 +176,55 @@ def invalid_unblock_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     flagged = requests.withColumn("_copy", copy).withColumn("problem", problem)
     return flagged.filter(F.col("problem").isNotNull()).select("seq", "ts", "ip", "user_name", "problem")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+BLOCKED_CLIENTS_SQL = """
+SELECT ip, last_failure_at, unblock_at, reset_at, failures, rule_name FROM client_status WHERE blocked"""
+
+SWEEP_EXPIRED_SQL = """
+SELECT ip, CASE WHEN rule_name IS NOT NULL THEN 'Unblock' ELSE 'Reset Counter' END AS action,
+       TIMESTAMPTZ '2026-03-30 12:00:00+00' AS ts, rule_name,
+       CASE WHEN rule_name IS NOT NULL THEN 'Client ' || ip || ' unblocked.'
+            ELSE 'Failure counter reset for client ' || ip || '.' END AS description
+FROM client_status
+WHERE (rule_name IS NOT NULL AND unblock_at < TIMESTAMPTZ '2026-03-30 12:00:00+00')
+   OR reset_at < TIMESTAMPTZ '2026-03-30 12:00:00+00'"""
+
+UNBLOCK_BY_ADDRESS_SQL = f"""
+WITH req AS (
+  SELECT lower({_q.utrim("ip")}) AS k, min(ts) AS at FROM unblock_requests
+  WHERE ip IS NOT NULL AND ts <= TIMESTAMPTZ '2026-03-30 12:00:00+00' GROUP BY 1
+)
+SELECT c.ip, c.last_failure_at,
+       CASE WHEN c.blocked AND r.at IS NOT NULL THEN r.at ELSE c.unblock_at END AS unblock_at,
+       c.reset_at, c.failures,
+       CASE WHEN c.blocked AND r.at IS NOT NULL THEN FALSE ELSE c.blocked END AS blocked,
+       c.rule_name
+FROM client_status c LEFT JOIN req r ON r.k = lower({_q.utrim("c.ip")})"""
+
+CLIENT_STATUS_ANOMALIES_SQL = """
+WITH s AS (SELECT max(value) FILTER (WHERE setting_id = 2) AS threshold FROM login_policy),
+f AS (
+  SELECT c.ip, list_filter([
+      CASE WHEN c.blocked AND c.rule_name IS NULL THEN 'unconfirmed_block' END,
+      CASE WHEN NOT c.blocked AND c.rule_name IS NOT NULL THEN 'released_pending' END,
+      CASE WHEN c.reset_at < TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'overdue_counter' END,
+      CASE WHEN NOT c.blocked AND c.rule_name IS NULL AND c.failures >= s.threshold THEN 'counter_over_threshold' END,
+      CASE WHEN c.blocked AND c.reset_at IS NOT NULL THEN 'blocked_with_reset' END,
+      CASE WHEN c.last_failure_at IS NULL THEN 'no_last_failure' END], lambda x: x IS NOT NULL) AS problems
+  FROM client_status c, s
+)
+SELECT ip, problems FROM f WHERE len(problems) > 0"""
+
+INVALID_UNBLOCK_REQUESTS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts, ip, user_name) AS copy FROM unblock_requests),
+p AS (
+  SELECT seq, ts, ip, user_name,
+    CASE WHEN ip IS NOT NULL AND user_name IS NOT NULL THEN 'both'
+         WHEN (ip IS NULL OR {_q.utrim("ip")} = '') AND (user_name IS NULL OR {_q.utrim("user_name")} = '') THEN 'neither'
+         WHEN ip <> {_q.utrim("ip")} THEN 'padded'
+         WHEN copy > 1 THEN 'redelivered' END AS problem
+  FROM r
+)
+SELECT * FROM p WHERE problem IS NOT NULL"""
