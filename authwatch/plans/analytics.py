@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions.time import utc_date
 from authwatch.operators import geo
+from authwatch.plans import sql_parts as _q
 from authwatch.plans.common import accepted_failures, tables
 
 
@@ -84,3 +85,20 @@ def approx_distinct_attackers_daily(spark: SparkSession, tables_dir: str, rsd: f
     return failures.groupBy(utc_date(F.col("ts")).alias("day"), "country_code").agg(
         F.approx_count_distinct("ip", rsd).alias("distinct_ips"), F.count(F.lit(1)).alias("failures")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+TARGETED_ACCOUNTS_SQL = f"""{_q.ACCEPTED},
+acc AS (SELECT lower(user_name) AS k, bool_or(coalesce(is_admin, FALSE)) AS is_admin,
+               bool_or(coalesce(disabled, FALSE)) AS disabled FROM accounts GROUP BY 1)
+SELECT lower(a.user_name) AS user_key, CAST(count(*) AS BIGINT) AS failures,
+       CAST(count(DISTINCT a.ip) AS BIGINT) AS distinct_ips, min(a.ts) AS first_seen, max(a.ts) AS last_seen,
+       any_value(acc.k IS NOT NULL) AS known, coalesce(any_value(acc.is_admin), FALSE) AS is_admin,
+       coalesce(any_value(acc.disabled), FALSE) AS disabled
+FROM accepted a LEFT JOIN acc ON acc.k = lower(a.user_name)
+WHERE a.user_name IS NOT NULL GROUP BY 1"""
+
+HEAVY_HITTER_ADDRESSES_SQL = f"""{_q.ACCEPTED},
+c AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, ip, count(*) AS n FROM accepted GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, ip) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, ip, CAST(n AS BIGINT) AS failures FROM r WHERE rank <= 10"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from authwatch.operators import episodes as ep
 from authwatch.operators.policy import effective_policy
+from authwatch.plans import sql_parts as _q
 from authwatch.plans.common import accepted_failures, failure_coverage, tables
 
 
@@ -68,3 +69,41 @@ def ignored_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(" ignored."),
         ).alias("description"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+
+_EPISODES = f"""{_q.ACCEPTED},
+{_q.POLICY.strip()},
+gaps AS (
+  SELECT a.*, s.threshold,
+         CASE WHEN lag(a.ts) OVER w IS NULL
+                OR epoch_us(a.ts) - epoch_us(lag(a.ts) OVER w) > s.reset_minutes * 60000000 THEN 1 ELSE 0 END AS start
+  FROM accepted a, settings s
+  WINDOW w AS (PARTITION BY a.ip ORDER BY a.ts, a.seq)
+),
+numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY ip ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS episode FROM gaps
+),
+episodes AS (
+  SELECT *, row_number() OVER (PARTITION BY ip, episode ORDER BY ts, seq) AS running_count FROM numbered
+)"""
+
+FAILURE_EPISODES_SQL = f"""{_EPISODES}
+SELECT ip, seq, ts, user_name, CAST(episode AS BIGINT) AS episode, CAST(running_count AS BIGINT) AS running_count
+FROM episodes"""
+
+ATTACK_EPISODES_SQL = f"""{_EPISODES}
+SELECT ip, CAST(episode AS BIGINT) AS episode, min(ts) AS started_at, max(ts) AS ended_at,
+       CAST(count(*) AS BIGINT) AS failures, CAST(count(DISTINCT user_name) AS BIGINT) AS distinct_users,
+       count(*) >= any_value(threshold) AS reached_threshold
+FROM episodes GROUP BY ip, episode"""
+
+HIGH_RATE_CLIENTS_SQL = f"""{_q.ACCEPTED},
+counted AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY epoch_us(ts)
+                               RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW) AS n
+  FROM accepted
+)
+SELECT ip, CAST(max(n) AS BIGINT) AS peak_hourly, arg_min(ts, (-n, ts)) AS peak_at
+FROM counted GROUP BY ip HAVING max(n) >= 100"""
