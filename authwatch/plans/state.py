@@ -228,3 +228,48 @@ p AS (
   FROM r
 )
 SELECT * FROM p WHERE problem IS NOT NULL"""
+
+_STATE_AT = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
+_AS_OF = "TIMESTAMPTZ '2026-03-30 12:00:00+00'"
+
+COUNT_FAILURES_SQL = f"""{_q.ACCEPTED},
+{_q.POLICY.strip()},
+b AS (SELECT ip AS k, count(*) AS n, max(ts) AS m FROM accepted GROUP BY ip),
+c AS (SELECT *, lower({_q.utrim("ip")}) AS k FROM client_status)
+SELECT coalesce(c.ip, b.k) AS ip,
+       CASE WHEN b.n IS NOT NULL THEN b.m ELSE c.last_failure_at END AS last_failure_at,
+       c.unblock_at,
+       CASE WHEN b.n IS NULL THEN c.reset_at WHEN c.ip IS NOT NULL AND c.blocked THEN NULL
+            ELSE b.m + to_minutes(s.reset_minutes) END AS reset_at,
+       CAST(coalesce(c.failures, 0) + coalesce(b.n, 0) AS BIGINT) AS failures,
+       coalesce(c.blocked, FALSE) AS blocked, c.rule_name
+FROM c FULL OUTER JOIN b ON c.k = b.k CROSS JOIN settings s"""
+
+DECIDE_BLOCKS_SQL = f"""WITH {_q.POLICY.strip()},
+{_q.RANGES.strip()},
+ck AS (SELECT DISTINCT lower({_q.utrim("ip")}) AS ip FROM client_status),
+{_q.coverage("ck").strip()}
+SELECT c.ip, 'failed-login block' AS rule_group, 'failed-login block - ' || c.ip AS rule_name
+FROM client_status c CROSS JOIN settings s LEFT JOIN coverage v ON v.ip = lower({_q.utrim("c.ip")})
+WHERE NOT c.blocked AND c.failures >= s.threshold
+  AND NOT coalesce(v.always OR v.covered_from <= {_STATE_AT}, FALSE)"""
+
+PRUNE_DETAILS_SQL = f"""{_q.ACCEPTED},
+remaining AS (
+  SELECT lower({_q.utrim("ip")}) AS k FROM client_status
+  WHERE NOT (coalesce(rule_name IS NOT NULL AND unblock_at < {_AS_OF}, FALSE) OR coalesce(reset_at < {_AS_OF}, FALSE))
+)
+SELECT ip, seq, ts, user_name, message FROM accepted WHERE ip IN (SELECT k FROM remaining)"""
+
+WITH_UNBLOCK_TIME_REPORT_SQL = f"""WITH {_q.POLICY.strip()},
+pb AS (
+  SELECT a.ip, count(*) AS n FROM audit_history a, settings s
+  WHERE a.action = 'Blocked'
+    AND (a.ts IS NULL OR s.retention_days IS NULL OR a.ts >= {_STATE_AT} - to_days(s.retention_days))
+  GROUP BY a.ip
+)
+SELECT c.ip, CAST(coalesce(pb.n, 0) AS BIGINT) AS prior_blocks,
+       CASE WHEN s.block_hours IS NULL OR c.last_failure_at IS NULL THEN NULL
+            ELSE c.last_failure_at + to_hours(CAST(s.block_hours + coalesce(pb.n, 0) * s.penalty_hours AS BIGINT)) END AS unblock_at
+FROM client_status c CROSS JOIN settings s LEFT JOIN pb ON pb.ip = c.ip
+WHERE c.blocked"""
