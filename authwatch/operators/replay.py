@@ -359,9 +359,12 @@ def decision_rows(folded: DataFrame) -> DataFrame:
 
 
 def failure_rows(failures: DataFrame, as_of: str) -> DataFrame:
-    """'Login Failure' audit rows keyed for numbering; copies get distinct keys."""
+    """'Login Failure' audit rows keyed for numbering.
+
+    ``k_d`` is left NULL: copies of a redelivered failure are told apart in
+    ``number_audit_rows``, after its shuffle, so no extra exchange is needed.
+    """
     kept = failures.filter(F.col("ts") <= lit_ts(as_of))
-    copy = F.row_number().over(Window.partitionBy("ip", "ts", "seq").orderBy("seq")) - 1
     return kept.select(
         "ip",
         "ts",
@@ -369,9 +372,8 @@ def failure_rows(failures: DataFrame, as_of: str) -> DataFrame:
         F.col("message").alias("description"),
         micros(F.col("ts")).alias("k_t"),
         F.lit(FAILURE).alias("k_c"),
-        "seq",
-    ).select(
-        "ip", "ts", "action", "description", "k_t", "k_c", F.col("seq").alias("k_s"), (copy * 2).cast("long").alias("k_d")
+        F.col("seq").alias("k_s"),
+        F.lit(None).cast("long").alias("k_d"),
     )
 
 
@@ -385,6 +387,12 @@ def number_audit_rows(rows: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """
     keyed = rows.withColumn("_bucket", F.floor(F.col("k_t") / F.lit(bucket_us)).cast("long"))
     keyed = keyed.repartition("ip", "_bucket")
+    # Copies of one failure (same time and seq) get keys 0, 2, 4, ...; a decision
+    # taken at the n-th copy carries 2n+1 and so sorts right after it.
+    copies = Window.partitionBy("ip", "_bucket", "k_t", "k_c", "k_s", F.col("k_d").isNull()).orderBy("k_t")
+    keyed = keyed.withColumn(
+        "k_d", F.coalesce(F.col("k_d"), ((F.row_number().over(copies) - 1) * 2).cast("long"))
+    )
     sizes = keyed.groupBy("ip", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
