@@ -18,6 +18,8 @@ import numpy as np
 PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])| ?\S+|\s+(?!\S)|\s+")
 #: Pieces that the memo holds before it starts anew; bounds a worker's memory.
 MEMO = 500_000
+#: Stands between the ids of two pieces; no id comes near it, so its bytes occur nowhere else.
+PARTING = 2**32 - 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -68,8 +70,5 @@ class Encoder:
         for i in range(0, len(words), 4096):
             part = words[i : i + 4096]
             ids = self._ids("\n".join(part))
-            ends = [*np.flatnonzero(ids == self.newline[0]).tolist(), len(ids)]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self.memo[word] = data[4 * start : 4 * end]
-                start = end + 1
+            ids[ids == self.newline[0]] = PARTING
+            self.memo.update(zip(part, ids.tobytes().split(ids.dtype.type(PARTING).tobytes()), strict=True))
