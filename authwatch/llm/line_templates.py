@@ -2,7 +2,7 @@
 
 Lines such as notices and licences recur with small changes: a date, a name, a
 number. A tree of fixed depth sorts lines by their number of words and then by
-their first four words, with words that hold a digit as wildcards. In each leaf,
+their first four words, digits left out. In each leaf,
 the most common word of each place makes up the leaf's template; lines that
 agree with it in most places are its instances, and any other line of the leaf
 is a template of its own. A template that recurs across documents is dropped
@@ -11,11 +11,11 @@ from all of them but the first. Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.storage import stored
-from authwatch.llm.words import text_of, word_count, words
+from authwatch.llm.words import BLANKS, text_of, word_count
 
 MIN_DOCUMENTS = 5
 MIN_WORDS = 5
@@ -25,19 +25,19 @@ SIMILARITY = 0.7
 #: A document that would lose a larger share of its words is a copy of others,
 #: not one with boilerplate; it is left whole for document deduplication.
 LARGEST_LOSS = 0.6
-WILDCARD = "<*>"
-
-
-def _leaf(tokens: Column) -> Column:
-    leading = F.concat_ws(" ", F.slice(tokens, 1, LEADING))
-    return F.xxhash64(F.size(tokens), F.regexp_replace(leading, r"[^ ]*\d[^ ]*", WILDCARD))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, place, tokens, leaf`` of every line that is long enough."""
+    """``doc_id, text_hash, place, line, leaf`` of every line that is long enough.
+
+    The leaf needs no list of words: their number is that of the spaces, and the
+    first words are what stands before the fourth space.
+    """
     lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("doc_id", "text_hash", "place", words(F.col("line")).alias("tokens"))
-    return lines.where(F.size("tokens") >= MIN_WORDS).withColumn("leaf", _leaf(F.col("tokens")))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    leading = F.translate(F.substring_index("line", " ", LEADING), "0123456789", "")
+    return lines.where(spaces >= MIN_WORDS - 1).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -47,7 +47,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     """
     lines = _lines(docs)
     busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    lines = stored(lines.join(busy, "leaf"), "lines")
+    lines = lines.join(stored(busy, "leaves"), "leaf").withColumn("tokens", F.split("line", " ")).drop("line")
+    lines = stored(lines, "lines")
 
     common = (
         lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
