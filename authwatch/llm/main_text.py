@@ -46,7 +46,7 @@ SCOPES = frozenset("ul ol dl table article section main body html div".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SPACE = re.compile(r"\s+")
 #: Share of the strongest path's value from which a path is content.
-THRESHOLD = 0.1
+THRESHOLD = 0.25
 #: Share of the marked text that the article's element holds.
 COVERED = 0.9
 
