@@ -131,7 +131,8 @@ def test_quality_measures_match_a_plain_count(docs, rows, none):
 
 
 def test_quality_rules_tell_prose_from_junk(spark):
-    clean = " ".join(f"The house {a} of the old {b} was on a {c}, and it was not far." for a, b, c in zip(*[iter(prose(1, 30))] * 3))
+    names = iter(prose(1, 30))
+    clean = " ".join(f"The {a} of the old {b} was on a {c}, and it was not {a}{b}." for a, b, c in zip(names, names, names))
     junk = [" ".join(f"word{i}***" for i in range(60)), " | ".join(f"menu{i}" for i in range(60)), clean.upper()]
     kept = judge(spark.createDataFrame(list(enumerate([clean, *junk])), "doc_id long, text string"))
     assert [r["kept"] for r in kept.orderBy("doc_id").collect()] == [True, False, False, False]
