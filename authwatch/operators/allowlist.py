@@ -155,7 +155,7 @@ def expand_ranges(allowlist: DataFrame, cidr_requests: DataFrame) -> DataFrame:
     ranges = allowlist_ranges(cidr_requests)
     blocks = ranges.withColumn(
         "_block", F.explode(F.sequence(F.shiftright("lo", 8), F.shiftright("hi", 8)))
-    )
+    ).repartition("seq", "_block")
     start = F.greatest(F.col("lo"), F.shiftleft(F.col("_block"), 8))
     end = F.least(F.col("hi"), F.shiftleft(F.col("_block"), 8) + 255)
     addresses = blocks.select("seq", "description", F.explode(F.sequence(start, end)).alias("ip_num"))
@@ -183,9 +183,10 @@ def range_matches(addresses: DataFrame, ranges: DataFrame, column: str = "ip") -
 def coverage(addresses: DataFrame, allowlist: DataFrame, cidr_requests: DataFrame) -> DataFrame:
     """Per distinct address (normalised text in ``ip``), how the allowlist covers it.
 
-    Columns: ``ip``, ``exact_entry``, ``ranges``, ``always`` and
-    ``covered_from`` (earliest effective time, NULL when always). Addresses
-    that nothing covers are absent.
+    Columns: ``ip``, ``exact_entry``, ``ranges``, ``always``,
+    ``covered_from`` (earliest effective time, NULL when always) and
+    ``earliest`` (the same, whatever else applies). Addresses that nothing
+    covers are absent.
     """
     ips = addresses.select("ip").distinct()
     exact = (
@@ -205,7 +206,8 @@ def coverage(addresses: DataFrame, allowlist: DataFrame, cidr_requests: DataFram
         F.min("added_at").alias("_earliest"),
     )
     return agg.select(
-        "ip", "exact_entry", "ranges", "always", F.when(~F.col("always"), F.col("_earliest")).alias("covered_from")
+        "ip", "exact_entry", "ranges", "always", F.when(~F.col("always"), F.col("_earliest")).alias("covered_from"),
+        F.col("_earliest").alias("earliest"),
     )
 
 

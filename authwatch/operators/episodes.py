@@ -92,20 +92,22 @@ def peak_hourly(failures: DataFrame, minimum: int = 100) -> DataFrame:
     """Addresses whose failures within some trailing hour reach ``minimum``.
 
     For each failure, the count of the same address's failures in
-    ``[ts - 60 min, ts]``. Computed per (address, hour) chunk: a failure's
-    window spans its own hour bucket and the previous one, so each chunk is
-    joined with a copy of the previous bucket's failures and the count is a
-    bounded range-window over that pair, never over the whole address.
+    ``[ts - 60 min, ts]``. A failure adds one at its time and takes it away just
+    after an hour, so the count is a running sum, linear in the failures. Sums
+    run per (address, hour): a failure counts in its own hour and, as context,
+    in the next one, in which it also ends.
     """
     hour = 3_600_000_000
     rows = failures.select("ip", F.unix_micros("ts").alias("_t"))
-    rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(hour)).cast("long"))
-    # Each failure is visible in its own bucket and, as context, in the next one.
-    own = rows.withColumn("_home", F.col("_bucket")).withColumn("_ctx", F.lit(False))
-    ahead = rows.withColumn("_home", F.col("_bucket") + 1).withColumn("_ctx", F.lit(True))
-    both = own.unionByName(ahead)
-    w = Window.partitionBy("ip", "_home").orderBy("_t").rangeBetween(-hour, 0)
-    counted = both.withColumn("_n", F.sum(F.when(F.lit(True), 1)).over(w)).filter(~F.col("_ctx"))
+    bucket = F.floor(F.col("_t") / F.lit(hour)).cast("long")
+    own = F.struct(bucket.alias("home"), F.col("_t").alias("t"), F.lit(1).alias("step"), F.lit(True).alias("own"))
+    begun = F.struct((bucket + 1).alias("home"), F.col("_t").alias("t"), F.lit(1).alias("step"), F.lit(False).alias("own"))
+    ended = F.struct(
+        (bucket + 1).alias("home"), (F.col("_t") + hour + 1).alias("t"), F.lit(-1).alias("step"), F.lit(False).alias("own")
+    )
+    steps = rows.select("ip", F.inline(F.array(own, begun, ended)))
+    running = F.sum("step").over(Window.partitionBy("ip", "home").orderBy("t"))
+    counted = steps.withColumn("_n", running).filter("own").select("ip", F.col("t").alias("_t"), "_n")
     per_ip = counted.groupBy("ip").agg(
         F.max("_n").alias("peak_hourly"),
         F.min_by("_t", F.struct(-F.col("_n"), F.col("_t"))).alias("_peak_t"),

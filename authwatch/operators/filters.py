@@ -35,10 +35,6 @@ def keep_monitored(failures: DataFrame, monitored: DataFrame) -> DataFrame:
     )
 
 
-# Most exclusion texts folded into one pattern; beyond this the match runs as a join.
-MAX_PATTERN_TEXTS = 1000
-
-
 def exclusion_texts(filters: DataFrame) -> DataFrame:
     """Distinct lower-cased, non-empty exclusion texts."""
     usable = filters.filter(F.col("filter_text").isNotNull() & (F.col("filter_text") != ""))
@@ -53,23 +49,15 @@ def is_excluded(df: DataFrame, filters: DataFrame) -> DataFrame:
     """Add ``_excluded``: the message contains an exclusion text, ignoring case.
 
     NULL and empty texts match nothing; NULL messages are never excluded.
-    The texts are configuration: up to ``MAX_PATTERN_TEXTS`` of them are read
-    (a bounded read of a small table) and folded into one literal-quoted
-    alternation, so the check is a generated-code regex on the lower-cased
-    message. A larger exclusion table is matched with a broadcast
-    nested-loop semi join instead.
+    The texts are settings that operators type in: they are read once and folded
+    into one literal-quoted alternation, so the check is a generated-code regex
+    on the lower-cased message, in batch and on streams.
     """
-    texts = [r["_text"] for r in exclusion_texts(filters).limit(MAX_PATTERN_TEXTS + 1).collect()]
-    message = F.lower(F.col("message"))
-    if len(texts) <= MAX_PATTERN_TEXTS:
-        if not texts:
-            return df.withColumn("_excluded", F.lit(False))
-        pattern = "(?s)" + "|".join(_quoted(t) for t in sorted(texts))
-        return df.withColumn("_excluded", F.coalesce(message.rlike(pattern), F.lit(False)))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    hits = keyed.join(F.broadcast(exclusion_texts(filters)), message.contains(F.col("_text")), "left_semi")
-    flagged = keyed.join(hits.select("_row", F.lit(True).alias("_excluded")), "_row", "left")
-    return flagged.withColumn("_excluded", F.coalesce(F.col("_excluded"), F.lit(False))).drop("_row")
+    texts = sorted(r["_text"] for r in exclusion_texts(filters).collect())
+    if not texts:
+        return df.withColumn("_excluded", F.lit(False))
+    pattern = "(?s)" + "|".join(map(_quoted, texts))
+    return df.withColumn("_excluded", F.coalesce(F.lower(F.col("message")).rlike(pattern), F.lit(False)))
 
 
 def drop_excluded(failures: DataFrame, filters: DataFrame) -> DataFrame:

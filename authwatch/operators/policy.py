@@ -96,7 +96,7 @@ class Policy:
 
 def load_policy(policy: DataFrame) -> Policy:
     """Read the settings table (five rows) into a ``Policy``."""
-    rows = policy.select("setting_id", "value").filter(F.col("setting_id").between(1, 5)).limit(100).collect()
+    rows = policy.select("setting_id", "value").filter(F.col("setting_id").between(1, 5)).collect()
     return Policy.from_settings({r["setting_id"]: r["value"] for r in rows})
 
 

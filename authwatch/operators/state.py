@@ -120,27 +120,30 @@ def user_releases(requests: DataFrame, failures: DataFrame, since: Column, until
     A request releases an address if one of the address's failures after
     ``since`` and at or before the request used that user name (trimmed,
     ignoring case). Failures are first reduced to the earliest time per
-    (address, user), so the join with the requests moves one row per pair
-    whatever the attack volume.
+    (address, user) and the requests to one row per user, so the join gives one
+    row per pair: the first request that applies.
     """
-    users = requests.filter(F.col("user_name").isNotNull() & (F.col("ts") <= until)).select(
-        F.lower(utrim(F.col("user_name"))).alias("_user"), F.col("ts").alias("_at")
+    users = (
+        requests.filter(F.col("user_name").isNotNull() & (F.col("ts") <= until))
+        .groupBy(F.lower(utrim(F.col("user_name"))).alias("_user"))
+        .agg(F.collect_set("ts").alias("_requests"))
     )
     seen = (
         failures.filter((F.col("ts") > since) & F.col("user_name").isNotNull())
         .groupBy(F.col("ip").alias("_key"), F.lower(utrim(F.col("user_name"))).alias("_user"))
         .agg(F.min("ts").alias("_first"))
     )
-    matched = seen.join(users, "_user").filter(F.col("_first") <= F.col("_at"))
-    return matched.select("_key", "_at")
+    first = F.array_min(F.filter("_requests", lambda at: at >= F.col("_first")))
+    return seen.join(users, "_user").select("_key", first.alias("_at")).filter("_at is not null")
 
 
 def allowlist_releases(coverage: DataFrame, start: Column, until: Column) -> DataFrame:
     """Release times from allowlist entries effective at or before ``until``.
 
-    Exact entries and ranges without a start time count as ``start``.
+    Exact entries and ranges without a start time count as ``start``; of several
+    entries the earliest time counts.
     """
-    effective = F.when(F.col("always"), start).otherwise(F.col("covered_from"))
+    effective = F.when(F.col("always"), F.least(start, F.col("earliest"))).otherwise(F.col("earliest"))
     cov = coverage.select(F.col("ip").alias("_key"), effective.alias("_at"))
     return cov.filter(F.col("_at") <= until)
 

@@ -47,7 +47,7 @@ def allowlist_build_job(spark: SparkSession, tables_dir: str, out_dir: str) -> d
 def allowlist_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each failing address, whether and from when the allowlist covers it."""
     t = tables(spark, tables_dir)
-    return failure_coverage(t, accepted_failures(t))
+    return failure_coverage(t, accepted_failures(t)).drop("earliest")
 
 
 def allowlist_range_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

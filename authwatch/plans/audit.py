@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.config import RULE_GROUP
+from authwatch.config import RULE_GROUP, work_dir
 from authwatch.functions.time import lit_ts, utc_date
 from authwatch.operators import audit as au
 from authwatch.operators.policy import effective_policy
-from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, tables
+from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, tables, written
 
 
 def client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,11 +23,17 @@ def apply_retention(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_O
     return au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
 
 
-def audit_log_archive(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT) -> DataFrame:
-    """Retained audit history at ``at`` with its UTC ``log_date``."""
+def audit_log_archive(
+    spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT, out_dir: str | None = None
+) -> DataFrame:
+    """Retained audit history at ``at`` with its UTC ``log_date``.
+
+    Written to ``out_dir`` (by default a new folder) with one partition per day;
+    running it again replaces those days instead of adding to them.
+    """
     t = tables(spark, tables_dir)
     kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
-    return au.with_log_date(kept)
+    return written(au.with_log_date(kept), out_dir or work_dir(spark, "audit-archive"), by="log_date")
 
 
 def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,19 @@ DEFAULT_AS_OF = "2026-03-30 12:00:00"
 DEFAULT_STATE_AT = "2026-03-01 00:00:00"
 
 
+def written(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back; a rerun replaces what it wrote before.
+
+    With ``by``, the table is partitioned by that column and only the partitions
+    that ``df`` has are replaced.
+    """
+    writer = df.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 

@@ -162,7 +162,7 @@ def late_event_report(spark: SparkSession, tables_dir: str, threshold_seconds: i
         "_prior", F.max("_chunk_max").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_chunk", "_prior")
     within = F.max("ts").over(Window.partitionBy("_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
-    running = chunked.withColumn("_within", within).join(F.broadcast(before), "_chunk")
+    running = chunked.withColumn("_within", within).join(before, "_chunk")
     seen = F.greatest(F.col("_within"), F.col("_prior"))
     late = (F.unix_micros(seen) - F.unix_micros(F.col("ts"))) / F.lit(1_000_000.0)
     out = running.select("seq", "ts", F.greatest(F.coalesce(late, F.lit(0.0)), F.lit(0.0)).alias("lateness_seconds"))

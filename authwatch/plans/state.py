@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from authwatch.config import work_dir
 from authwatch.functions.text import norm_ip, utrim
 from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
@@ -12,7 +13,7 @@ from authwatch.operators import audit as au
 from authwatch.operators import state as st
 from authwatch.operators.policy import effective_policy, with_unblock_time
 from authwatch.plans import sql_parts as _q
-from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, accepted_failures, policy_of, tables
+from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, accepted_failures, policy_of, tables, written
 
 
 def _client_coverage(t) -> DataFrame:
@@ -36,9 +37,19 @@ def _proposals(t, at: str) -> DataFrame:
     return st.decide_blocks(t["client_status"], _client_coverage(t), F.lit(policy.threshold), lit_ts(at))
 
 
-def decide_blocks(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT) -> DataFrame:
-    """Proposed blocks for unblocked clients at or over the threshold, not allowlisted."""
-    return _proposals(tables(spark, tables_dir), at)
+def decide_blocks(
+    spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT, out_dir: str | None = None
+) -> DataFrame:
+    """Proposed blocks for unblocked clients at or over the threshold, not allowlisted.
+
+    Writes ``proposals`` and ``client_state``, in which the proposed clients are
+    blocked and have no reset time, to ``out_dir`` (by default a new folder).
+    """
+    t = tables(spark, tables_dir)
+    out = out_dir or work_dir(spark, "decide-blocks")
+    proposals = written(_proposals(t, at), f"{out}/proposals")
+    written(st.apply_blocks(t["client_status"], proposals), f"{out}/client_state")
+    return proposals
 
 
 def confirm_blocks(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT) -> DataFrame:
@@ -92,10 +103,18 @@ def release_allowlisted(
     return st.release(t["client_status"], releases)
 
 
-def sweep_expired(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One audit row per client whose block or counter deadline has passed."""
-    _, removals = st.sweep(tables(spark, tables_dir)["client_status"], lit_ts(as_of))
-    return removals
+def sweep_expired(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """One audit row per client whose block or counter deadline has passed.
+
+    Writes these ``removals`` and the ``client_state`` without such clients to
+    ``out_dir`` (by default a new folder).
+    """
+    remaining, removals = st.sweep(tables(spark, tables_dir)["client_status"], lit_ts(as_of))
+    out = out_dir or work_dir(spark, "sweep")
+    written(remaining, f"{out}/client_state")
+    return written(removals, f"{out}/removals")
 
 
 def _all_releases(t, start: str, as_of: str) -> DataFrame:

@@ -33,11 +33,21 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def merged_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that all Parquet files below ``path`` share; their footers are read in parallel."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise SchemaMismatch(f"{path}: its files differ in their column types") from e
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``; reject files whose schema differs."""
     reader = spark.read.format(fmt)
     if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        check_schema(merged_schema(spark, path), schema, path)
     elif fmt == "csv":
         reader = reader.option("header", "true")
     return reader.schema(schema).load(path)
@@ -68,32 +78,11 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    # Tables that grow with the data set; a scan of them should use every core.
-    LARGE = ("login_events", "audit_history", "geo_responses", "unblock_requests")
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             if name == "login_events":
                 df = read_events(self.spark, self.path(name))
             else:
                 df = read_table(self.spark, self.path(name), schemas.TABLES[name])
-            if name in self.LARGE:
-                df = spread(df)
             self._cache[name] = df
         return self._cache[name]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table stored as one unsplittable file (one row group) is read by
-    a single task, and Catalyst would push every later filter below a plain
-    repartition, back into that task. Such a scan is therefore round-robined
-    and checkpointed once (to the shared checkpoint folder) so later stages
-    start from evenly split partitions. Scans that already split into enough
-    partitions, as a large table stored in many files does, are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).checkpoint(eager=True)
-    return df

@@ -52,8 +52,6 @@ from authwatch.streaming.jobs import read_stream
 
 OUTPUT_SCHEMA = "ip string, log_seq long, ts timestamp, action string, description string"
 STATE_SCHEMA = "blob string"
-# Upper bound on allowlist configuration read into the decision function.
-MAX_ALLOWLIST_ROWS = 1_000_000
 
 
 def describe(action: str, ip: str, n: int | None, message: str | None) -> str | None:
@@ -71,16 +69,9 @@ def describe(action: str, ip: str, n: int | None, message: str | None) -> str |
 
 
 def allowlist_config(allowlist: DataFrame, cidr_requests: DataFrame) -> tuple[list[str], list[tuple[int, int, int | None]]]:
-    """Exact entries and ranges as plain values, checked to be configuration-sized."""
-    exact = allowlist.select(norm_ip(F.col("ip")).alias("ip")).distinct().limit(MAX_ALLOWLIST_ROWS + 1).collect()
-    ranges = (
-        al.allowlist_ranges(cidr_requests)
-        .select("lo", "hi", F.unix_micros("added_at").alias("at"))
-        .limit(MAX_ALLOWLIST_ROWS + 1)
-        .collect()
-    )
-    if len(exact) > MAX_ALLOWLIST_ROWS or len(ranges) > MAX_ALLOWLIST_ROWS:
-        raise ValueError("allowlist too large to ship to the decision function; match it with a stream-static join")
+    """Exact entries and ranges as plain values: settings that operators type in."""
+    exact = allowlist.select(norm_ip(F.col("ip")).alias("ip")).distinct().collect()
+    ranges = al.allowlist_ranges(cidr_requests).select("lo", "hi", F.unix_micros("added_at").alias("at")).collect()
     return [r["ip"] for r in exact], [(r["lo"], r["hi"], r["at"]) for r in ranges]
 
 
