@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authwatch.config import ship_code
+
 SKIPPED = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe svg "
     "object canvas dialog menu".split()
@@ -146,6 +148,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     A null page counts as empty, and an empty one has an empty text. Repeated rows
     give repeated results. Other columns are ignored.
     """
+    ship_code()
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
 

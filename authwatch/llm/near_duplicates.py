@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authwatch.config import ship_code
 from authwatch.llm.components import connected_components
 from authwatch.llm.storage import stored
 from authwatch.llm.words import shingles
@@ -49,6 +50,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a null id never is a group's smallest unless all its ids are null. Other
     columns are ignored. An empty input gives an empty result.
     """
+    ship_code()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(

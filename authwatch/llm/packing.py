@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from authwatch.config import ship_code
 from authwatch.llm.storage import small_table, stored
 from authwatch.llm.tokens import Encoder
 
@@ -65,6 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     Pieces in a sequence leave no gaps. Repeated rows are packed each by itself.
     Other columns are ignored; an empty input gives an empty result.
     """
+    ship_code()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from authwatch.config import ship_code
 from authwatch.llm.storage import small_table
 from authwatch.llm.tokens import Encoder
 
@@ -138,6 +139,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     Documents that share an id stand together, in the order of a hash of their
     texts, so that even an id with very many documents spreads over shards.
     """
+    ship_code()
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("tie", F.xxhash64("text"))
     rows = rows.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
@@ -177,6 +179,7 @@ def read_tokens(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     all documents before it in the whole folder, ``ids_crc32`` is the checksum of
     its ids with the end id. A key that the files lack gives no row.
     """
+    ship_code()
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))

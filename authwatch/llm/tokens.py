@@ -31,8 +31,6 @@ def tokenizer_path(folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    _open: dict[str, Encoder] = {}
-
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -44,10 +42,17 @@ class Encoder:
 
     @classmethod
     def of(cls, path: str) -> Encoder:
-        """The worker's encoder for this file; tasks in one worker share its memo."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+        """The worker's encoder for this file; tasks in one worker share its memo.
+
+        It is kept on the tokenizers module, which a worker imports once; this
+        module may come anew with every task.
+        """
+        import tokenizers
+
+        encoders = vars(tokenizers).setdefault("authwatch_encoders", {})
+        if path not in encoders:
+            encoders[path] = cls(path)
+        return encoders[path]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
