@@ -1,7 +1,8 @@
 """Token ids in binary files with constant-time access by document key.
 
-Each shard is two files. ``<name>.ids`` holds the raw ids of its documents, as
-little-endian unsigned 32-bit numbers in ascending key order. ``<name>.index``
+Each shard is two files. ``<name>.ids`` holds the raw ids of its documents in
+ascending key order, as little-endian unsigned numbers of 16 bits, or of 32 if the
+vocabulary needs them. ``<name>.index``
 holds a minimal perfect hash of its distinct keys: bit arrays, one per level, in
 which each key owns one bit, whose rank is the key's slot. A slot has a
 fingerprint of its key, the first of its documents and their number; keys are
@@ -87,7 +88,7 @@ class Shard:
         self.path = f"{root}/{name}"
         with self.files.open_input_file(f"{self.path}.index") as f, np.load(io.BytesIO(f.read())) as arrays:
             self.marks, self.first, self.number, self.ends = (arrays[k] for k in ("marks", "first", "number", "ends"))
-            sizes = arrays["level_sizes"]
+            sizes, self.width = arrays["level_sizes"], int(arrays["width"])
             self.hash = PerfectHash([
                 np.unpackbits(arrays[f"level{i}"], count=int(n)).astype(bool) for i, n in enumerate(sizes)
             ])
@@ -105,22 +106,22 @@ class Shard:
         return np.repeat(known, number)[order], documents[order]
 
     def read(self, documents: np.ndarray) -> Iterator[bytes]:
-        """The ids of documents in file order, read ahead in large blocks."""
-        at = 0
+        """The ids of documents in file order as 32-bit numbers, read ahead in large blocks."""
+        at, width = 0, self.width
         with self.files.open_input_stream(f"{self.path}.ids", buffer_size=1 << 20) as f:
             for d in documents.tolist():
                 start, end = (int(self.ends[d - 1]) if d else 0), int(self.ends[d])
                 while at < start:
-                    at += len(f.read(4 * min(start - at, 1 << 18))) // 4
-                yield f.read(4 * (end - start))
+                    at += len(f.read(width * min(start - at, 1 << 18))) // width
+                yield np.frombuffer(f.read(width * (end - start)), f"<u{width}").astype("<u4").tobytes()
                 at = end
 
 
-def _save_index(files: FileSystem, path: str, keys: np.ndarray, ends: np.ndarray) -> None:
+def _save_index(files: FileSystem, path: str, keys: np.ndarray, ends: np.ndarray, width: int) -> None:
     distinct, first, number = np.unique(keys, return_index=True, return_counts=True)
     perfect = PerfectHash.build(distinct)
     slots = perfect.slots(distinct)
-    out = {"ends": ends, "level_sizes": np.array([len(b) for b in perfect.levels])}
+    out = {"ends": ends, "width": np.array(width), "level_sizes": np.array([len(b) for b in perfect.levels])}
     for name, values in (("marks", _fingerprint(distinct)), ("first", first.astype(np.uint32)), ("number", number.astype(np.uint32))):
         out[name] = np.empty_like(values)
         out[name][slots] = values
@@ -148,6 +149,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
         files, root = FileSystem.from_uri(folder)
         task, encoder = TaskContext.get().partitionId(), Encoder.of(tokenizer)
         name = f"shard-{task:05d}-{uuid.uuid4().hex}"
+        width = 2 if max(end_id + 1, encoder.tokenizer.get_vocab_size()) <= 1 << 16 else 4
         keys, ends, end, total, out = array("q"), array("q"), np.array([end_id], "<u4").tobytes(), 0, None
         for batch in batches:
             for first in range(0, len(batch), 256):
@@ -155,12 +157,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
                 keys.extend(NO_KEY if k is None else k for k in part.column(0).to_pylist())
                 out = out or files.open_output_stream(f"{root}/{name}.ids")
                 for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()]):
-                    out.write(ids + end)
+                    out.write(np.frombuffer(ids + end, "<u4").astype(f"<u{width}").tobytes())
                     total += len(ids) // 4 + 1
                     ends.append(total)
         if out:
             out.close()
-            _save_index(files, f"{root}/{name}", np.frombuffer(keys, np.int64), np.frombuffer(ends, np.int64))
+            _save_index(files, f"{root}/{name}", np.frombuffer(keys, np.int64), np.frombuffer(ends, np.int64), width)
             row = [task, name, keys[0], keys[-1], len(keys), total]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], k) for v, k in zip(row, (pa.int32(), pa.string(), *[pa.int64()] * 4), strict=True)],
