@@ -6,9 +6,10 @@ similarity of at least 0.75; groups are the connected components of the links.
 Documents with equal sets collapse to one set first. Each set gets a signature
 of MinHash values. Every tree of the forest sorts all sets by another run of
 those values, so sets that share a long prefix stand together. Candidates in
-such an order are a set's neighbours and, at every prefix depth at which its
-region still has company, the region's most typical member: a text and its many
-edited copies often resemble the original only, not each other. A crowded region
+such an order are a set's neighbours, the most similar set a little further off
+and, at every prefix depth at which its region still has company, the region's most
+typical member: a text and its many edited copies often resemble the original only,
+not each other. A crowded region
 is thereby searched at greater depth than a sparse one, and the number of
 candidates grows with the number of sets, not with the square of a group.
 Every candidate pair is confirmed on the full shingle sets. A set that resembled a
@@ -33,6 +34,8 @@ from authwatch.llm.words import shingles
 TREES, DEPTH, HASHES = 8, 6, 128
 #: Members from which a region gets a most typical one; smaller ones are covered by neighbours.
 CROWD = 4
+#: Places before and after a set among which its most similar one is sought.
+REACH = 48
 #: Sets whose signatures agree less are not confirmed: four standard deviations below 0.75.
 PLAUSIBLE = 0.6
 #: Sets of a sorted order that are searched at once; bounds a task's memory.
@@ -133,11 +136,27 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held += zip(*(part.column(i).to_pylist() for i in range(3)), strict=True)
             if len(held) >= BLOCK:
                 yield _search(held)
-                held = held[-2:]  # the next block's first neighbours
+                held = held[-REACH:]  # the next block's first neighbours
     if len(held) > 1:
         yield _search(held)
 
 
+def _closest(marks: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Pairs of each row with the one whose signature agrees best, within reach and its region."""
+    region = np.concatenate(([0], np.cumsum(~shared)))
+    best, at = np.zeros(len(marks), np.int64), np.full(len(marks), -1)
+    for step in range(3, REACH + 1):
+        left = np.flatnonzero(region[step:] == region[:-step])
+        if not len(left):
+            break
+        agree = np.count_nonzero(marks[left] == marks[left + step], axis=1)
+        for own, other in ((left, left + step), (left + step, left)):
+            better = agree > best[own]
+            best[own[better]], at[own[better]] = agree[better], other[better]
+    found = np.flatnonzero(at >= 0)
+    return np.stack([found, at[found]])
+
+
 def _search(rows: list[tuple]) -> pa.RecordBatch:
     """Plausible pairs among rows ``(place, set_id, marks)`` sorted by place."""
     n = len(rows)
@@ -153,6 +172,7 @@ def _search(rows: list[tuple]) -> pa.RecordBatch:
             pairs.append(np.stack([near, near + 1]))
             near = np.flatnonzero(shared[1:] & shared[:-1])
             pairs.append(np.stack([near, near + 2]))
+            pairs.append(_closest(marks, shared))
         edges = np.flatnonzero(np.diff(np.concatenate(([False], shared, [False])).astype(np.int8)))
         for first, last in edges.reshape(-1, 2).tolist():
             if last - first + 1 < CROWD or (first, last) in seen:

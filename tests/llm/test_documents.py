@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from authwatch.llm.components import connected_components
 from authwatch.llm.exact_duplicates import build_index, exact_duplicates
 from authwatch.llm.line_templates import drop_recurring_lines
-from authwatch.llm.near_duplicates import near_duplicates
+from authwatch.llm.near_duplicates import _closest, near_duplicates
 from authwatch.llm.packing import pack_documents, pack_lengths
 from authwatch.llm.quality import judge
 from authwatch.llm.sharding import fill_table, place_in_shards
@@ -244,3 +244,15 @@ def test_pipeline_keeps_columns_and_packs(spark, data_root):
             assert 0.7 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_the_most_similar_signature_within_reach_becomes_a_candidate():
+    rng = np.random.default_rng(3)
+    marks = rng.integers(0, 256, (60, 128), dtype=np.uint8)
+    marks[31, :100] = marks[7, :100]
+    marks[50] = marks[7]
+    shared = np.ones(59, bool)
+    shared[39] = False  # rows 40 and on are another region
+    pairs = {tuple(p) for p in _closest(marks, shared).T.tolist()}
+    assert (7, 31) in pairs and (31, 7) in pairs
+    assert not any((a < 40) != (b < 40) for a, b in pairs)
