@@ -414,8 +414,8 @@ class Replay:
     """Result of replaying a history: audit log, state, details, rule feed.
 
     ``failures`` are the accepted failures; the fold output is kept as one
-    DataFrame and projected into each result. Call ``checkpoint()`` before
-    using several results, so the fold runs once and its lineage is cut.
+    DataFrame and projected into each result. Callers that use several results
+    replace ``folded`` by a stored copy, so that the fold runs once.
     """
 
     def __init__(
@@ -434,10 +434,6 @@ class Replay:
         self.as_of_us = as_of_us
         self.folded = fold(replay_stream(failures, requests, coverage, as_of, risky), [policy], as_of_us)
 
-    def checkpoint(self) -> Replay:
-        self.folded = self.folded.checkpoint(eager=True)
-        return self
-
     @property
     def decisions(self) -> DataFrame:
         return decision_rows(self.folded).drop("scenario")

@@ -140,10 +140,10 @@ def user_releases(requests: DataFrame, failures: DataFrame, since: Column, until
 def allowlist_releases(coverage: DataFrame, start: Column, until: Column) -> DataFrame:
     """Release times from allowlist entries effective at or before ``until``.
 
-    Exact entries and ranges without a start time count as ``start``; of several
-    entries the earliest time counts.
+    Of several entries the earliest time counts. Exact entries, and ranges in effect
+    before ``start``, the time of the state, release at ``start``.
     """
-    effective = F.when(F.col("always"), F.least(start, F.col("earliest"))).otherwise(F.col("earliest"))
+    effective = F.when(F.col("always"), start).otherwise(F.greatest(start, F.col("covered_from")))
     cov = coverage.select(F.col("ip").alias("_key"), effective.alias("_at"))
     return cov.filter(F.col("_at") <= until)
 

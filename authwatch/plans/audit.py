@@ -9,7 +9,7 @@ from authwatch.config import RULE_GROUP, work_dir
 from authwatch.functions.time import lit_ts, utc_date
 from authwatch.operators import audit as au
 from authwatch.operators.policy import effective_policy
-from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, tables, written
+from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, appended, tables, written
 
 
 def client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,10 +17,17 @@ def client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.client_stats(tables(spark, tables_dir)["audit_history"])
 
 
-def apply_retention(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
-    """Audit history rows retained at ``at``."""
+def apply_retention(
+    spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Audit history rows retained at ``at``.
+
+    The purged log is written to ``out_dir`` (by default a new folder) with one
+    partition per day: expired days are absent and the boundary day holds its rest.
+    """
     t = tables(spark, tables_dir)
-    return au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
+    kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
+    return written(au.with_log_date(kept), out_dir or work_dir(spark, "retained"), by="log_date").drop("log_date")
 
 
 def audit_log_archive(
@@ -28,12 +35,12 @@ def audit_log_archive(
 ) -> DataFrame:
     """Retained audit history at ``at`` with its UTC ``log_date``.
 
-    Written to ``out_dir`` (by default a new folder) with one partition per day;
-    running it again replaces those days instead of adding to them.
+    Added to the archive in ``out_dir`` (by default a new folder), which has one
+    partition per day; running it again adds only rows that the archive lacks.
     """
     t = tables(spark, tables_dir)
     kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
-    return written(au.with_log_date(kept), out_dir or work_dir(spark, "audit-archive"), by="log_date")
+    return appended(au.with_log_date(kept), out_dir or work_dir(spark, "audit-archive"), "log_seq", "log_date")
 
 
 def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +18,30 @@ DEFAULT_STATE_AT = "2026-03-01 00:00:00"
 
 
 def written(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back; a rerun replaces what it wrote before.
+    """Write ``df`` to the new folder ``path``, partitioned by ``by``, and read it back.
 
-    With ``by``, the table is partitioned by that column and only the partitions
-    that ``df`` has are replaced.
+    A folder that exists is refused, so no run removes the results of another.
     """
-    writer = df.write.mode("overwrite")
-    if by:
-        writer = writer.partitionBy(by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def appended(df: DataFrame, path: str, key: str, by: str) -> DataFrame:
+    """Add the rows of ``df`` whose ``key`` the table at ``path`` lacks, and read the table back.
+
+    Running a job again, also after it broke off, adds nothing twice.
+    """
+    reader = df.sparkSession.read.schema(df.schema)
+    new = df
+    try:
+        new = df.join(reader.parquet(path).select(key).distinct(), key, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    new.write.mode("append").partitionBy(by).parquet(path)
+    return reader.parquet(path).select(df.columns)
+
+
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 

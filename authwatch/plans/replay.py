@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.config import BLOCKED, IGNORED, RESET_COUNTER, UNBLOCK
+from authwatch.config import BLOCKED, IGNORED, RESET_COUNTER, UNBLOCK, work_dir
 from authwatch.functions.ip import ipv4_number, ipv4_text
 from authwatch.functions.time import lit_ts
+from authwatch.operators.audit import with_log_date
 from authwatch.operators.policy import Policy, with_risk
-from authwatch.operators.replay import Replay, decision_rows, replay_scenarios, rule_changes
-from authwatch.plans.common import DEFAULT_AS_OF, accepted_failures, failure_coverage, policy_of, tables
+from authwatch.operators.replay import Replay, decision_rows, replay_scenarios
+from authwatch.plans.common import DEFAULT_AS_OF, accepted_failures, failure_coverage, policy_of, tables, written
 
 
 def replay_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, accounts: bool = False) -> Replay:
-    """Replay accepted failures and address unblock requests up to ``as_of``."""
+    """Replay accepted failures and address unblock requests up to ``as_of``.
+
+    The failures and the decisions are written to the checkpoint folder once, so
+    that no result parses the feed or runs the state machine again.
+    """
     t = tables(spark, tables_dir)
-    failures = accepted_failures(t)
+    failures = written(accepted_failures(t), work_dir(spark, "failures"))
     risky = None
     if accounts:
         failures = with_risk(failures, t["accounts"])
         risky = F.col("risky")
-    return Replay(
+    replay = Replay(
         failures,
         t["unblock_requests"],
         failure_coverage(t, failures),
@@ -29,11 +34,25 @@ def replay_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
         as_of,
         risky=risky,
     )
+    replay.folded = written(replay.folded, work_dir(spark, "decisions"))
+    return replay
 
 
-def block_decision_replay(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The full audit log of the replay: ip, log_seq, ts, action, description."""
-    return replay_of(spark, tables_dir, as_of).audit_log()
+def block_decision_replay(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The full audit log of the replay: ip, log_seq, ts, action, description.
+
+    Writes ``audit_log`` by date, ``client_state``, ``failure_details`` and
+    ``rule_changes`` to ``out_dir`` (by default a new folder).
+    """
+    replay = replay_of(spark, tables_dir, as_of)
+    out = out_dir or work_dir(spark, "replay")
+    log = written(with_log_date(replay.audit_log()), f"{out}/audit_log", by="log_date")
+    written(replay.client_state, f"{out}/client_state")
+    written(replay.failure_details, f"{out}/failure_details")
+    written(replay.rule_feed, f"{out}/rule_changes")
+    return log.drop("log_date")
 
 
 def account_threshold_replay(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -111,11 +130,12 @@ def policy_what_if(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     once and the fold carries one state per scenario.
     """
     t = tables(spark, tables_dir)
-    failures = accepted_failures(t)
+    failures = written(accepted_failures(t), work_dir(spark, "failures"))
     scenarios = _scenarios(policy_of(t))
     folded = replay_scenarios(
         failures, t["unblock_requests"], failure_coverage(t, failures), [s[3] for s in scenarios], as_of
     )
+    folded = written(folded, work_dir(spark, "decisions"))
     decisions = decision_rows(folded)
     counts = decisions.groupBy("scenario").agg(
         *[
@@ -144,10 +164,6 @@ def policy_what_if(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     )
 
 
-def replay_rule_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return rule_changes(replay_of(spark, tables_dir, as_of).decisions)
-
-
 def country_block_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Which countries produce the most blocks: replay, count per client, sum per country."""
     from authwatch.operators import audit as au
@@ -215,15 +231,19 @@ def repeat_offenders(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     )
 
 
-def refresh_client_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def refresh_client_stats(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """Statistics of the stored history updated with the replayed rows and purged rows.
 
     The stored statistics are computed once from the history; the replayed
     rows are added and the rows that retention purges at ``as_of`` are
-    subtracted, as signed per-address deltas.
+    subtracted, as signed per-address deltas. Writes ``client_stats`` to
+    ``out_dir`` (by default a new folder).
     """
     from authwatch.operators import audit as au
 
+    out = out_dir or work_dir(spark, "refresh-stats")
     t = tables(spark, tables_dir)
     policy = policy_of(t)
     history = t["audit_history"]
@@ -236,5 +256,6 @@ def refresh_client_stats(spark: SparkSession, tables_dir: str, as_of: str = DEFA
         cutoff = F.timestamp_add("DAY", F.lit(-policy.retention_days), lit_ts(as_of))
         purged = history.filter(F.col("ts") < cutoff)
         purged_added = added.filter(F.col("ts") < cutoff)
-    stored = au.client_stats(history)
-    return au.refresh_stats(stored, added, purged.select("ip", "ts", "action").unionByName(purged_added))
+    stored = written(au.client_stats(history), f"{out}/before")
+    refreshed = au.refresh_stats(stored, added, purged.select("ip", "ts", "action").unionByName(purged_added))
+    return written(refreshed, f"{out}/client_stats")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authwatch.config import work_dir
+from authwatch.config import BLOCKED, work_dir
 from authwatch.functions.text import norm_ip, utrim
 from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
@@ -52,12 +52,17 @@ def decide_blocks(
     return proposals
 
 
-def confirm_blocks(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT) -> DataFrame:
+def confirm_blocks(
+    spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT, out_dir: str | None = None
+) -> DataFrame:
     """Confirm pending blocks once: store the rule name and the unblock time.
 
     Pending blocks are the new proposals plus blocked clients without a
     rule. A client that already has a rule keeps it and is not confirmed
     again, so running the step twice changes nothing.
+
+    Writes the ``confirmations`` and a 'Blocked' row for each client confirmed
+    now, ``audit_rows``, to ``out_dir`` (by default a new folder).
     """
     t = tables(spark, tables_dir)
     state = t["client_status"]
@@ -67,12 +72,18 @@ def confirm_blocks(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE
     timed = with_unblock_time(pending.select("ip", "last_failure_at"), t["audit_history"], t["login_policy"], at)
     joined = pending.join(timed.select("ip", F.col("unblock_at").alias("_new_unblock")), "ip")
     confirm = F.col("rule_name").isNull()
-    return joined.select(
+    confirmations = joined.select(
         "ip",
         F.when(confirm, st.rule_name(F.col("ip"))).otherwise(F.col("rule_name")).alias("rule_name"),
         F.when(confirm, F.col("_new_unblock")).otherwise(F.col("unblock_at")).alias("unblock_at"),
         confirm.alias("confirmed"),
     )
+    out = out_dir or work_dir(spark, "confirm-blocks")
+    confirmations = written(confirmations, f"{out}/confirmations")
+    text = F.concat(F.lit("Client "), "ip", F.lit(" blocked."))
+    logged = confirmations.where("confirmed").select("ip", lit_ts(at).alias("ts"), F.lit(BLOCKED).alias("action"), text.alias("description"))
+    written(logged, f"{out}/audit_rows")
+    return confirmations
 
 
 def with_unblock_time_report(spark: SparkSession, tables_dir: str, at: str = DEFAULT_STATE_AT) -> DataFrame:

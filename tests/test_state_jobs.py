@@ -13,7 +13,7 @@ from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
 from authwatch.operators import state as st
 from authwatch.operators.episodes import peak_hourly
-from authwatch.plans import audit, state
+from authwatch.plans import audit, replay, state
 from authwatch.sources.tables import SchemaMismatch, read_table
 
 
@@ -21,7 +21,7 @@ def day(n: int, hour: int = 0) -> dt.datetime:
     return dt.datetime(2026, 2, n, hour)
 
 
-def test_release_takes_the_earliest_entry(spark):
+def test_release_is_never_before_the_state(spark):
     allowlist = spark.createDataFrame([("10.0.0.1", "x")], "ip string, description string")
     ranges = spark.createDataFrame(
         [(1, day(20), "10.0.0.0", 24, "r")], "seq long, added_at timestamp, ip string, prefix_len int, description string"
@@ -29,7 +29,7 @@ def test_release_takes_the_earliest_entry(spark):
     clients = spark.createDataFrame([("10.0.0.1",), ("10.0.0.2",), ("10.0.1.1",)], "ip string")
     cover = al.coverage(clients, allowlist, ranges)
     found = st.allowlist_releases(cover, lit_ts("2026-03-01 00:00:00"), lit_ts("2026-03-30 00:00:00"))
-    assert {r["_key"]: r["_at"] for r in found.collect()} == {"10.0.0.1": day(20), "10.0.0.2": day(20)}
+    assert {r["_key"]: r["_at"] for r in found.collect()} == dict.fromkeys(("10.0.0.1", "10.0.0.2"), dt.datetime(2026, 3, 1))
 
 
 def test_user_request_releases_once_per_address(spark):
@@ -67,11 +67,11 @@ def test_a_file_with_other_types_is_rejected(spark, scratch):
         read_table(spark, f"{scratch}/t", schemas.TABLES["allowlist"])
 
 
-def test_jobs_write_their_outputs_and_can_run_again(spark, data_root, scratch):
+def test_jobs_write_their_outputs(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
-    for _ in range(2):
-        proposals = state.decide_blocks(spark, folder, out_dir=f"{scratch}/decide")
-        removals = state.sweep_expired(spark, folder, out_dir=f"{scratch}/sweep")
+    proposals = state.decide_blocks(spark, folder, out_dir=f"{scratch}/decide")
+    removals = state.sweep_expired(spark, folder, out_dir=f"{scratch}/sweep")
+    for _ in range(2):  # a second run adds nothing
         archive = audit.audit_log_archive(spark, folder, out_dir=f"{scratch}/archive")
     before = spark.read.parquet(f"{folder}/client_status.parquet")
     blocked = spark.read.parquet(f"{scratch}/decide/client_state")
@@ -80,3 +80,19 @@ def test_jobs_write_their_outputs_and_can_run_again(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/sweep/client_state").count() + removals.count() == before.count()
     assert archive.count() == archive.select("log_seq").distinct().count() > 0
     assert len(list((scratch / "archive").glob("log_date=*"))) == archive.select("log_date").distinct().count()
+
+
+def test_confirmed_blocks_are_logged(spark, data_root, scratch):
+    found = state.confirm_blocks(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/confirm").where("confirmed")
+    logged = spark.read.parquet(f"{scratch}/confirm/audit_rows")
+    assert sorted(r["ip"] for r in logged.collect()) == sorted(r["ip"] for r in found.collect()) != []
+
+
+def test_replay_writes_all_its_outputs(spark, data_root, scratch):
+    log = replay.block_decision_replay(spark, f"{data_root}/sf0.001", out_dir=f"{scratch}/replay")
+    counts = {r["action"]: r["count"] for r in log.groupBy("action").count().collect()}
+    read = lambda name: spark.read.parquet(f"{scratch}/replay/{name}")
+    assert read("audit_log").count() == sum(counts.values())
+    assert read("rule_changes").count() == counts["Blocked"] + counts["Unblock"]
+    assert read("client_state").where("blocked").count() == counts["Blocked"] - counts["Unblock"]
+    assert read("failure_details").select("ip").distinct().count() == read("client_state").count()
