@@ -35,6 +35,7 @@ from authwatch.config import BLOCKED, IGNORED, LOGIN_FAILURE, RULE_GROUP, UNBLOC
 from authwatch.functions.text import norm_ip
 from authwatch.functions.time import micros_of
 from authwatch.operators import allowlist as al
+from authwatch.operators import audit as au
 from authwatch.operators.normalize import quarantine_reasons
 from authwatch.operators.policy import Policy
 from authwatch.operators.replay import (
@@ -48,7 +49,7 @@ from authwatch.operators.replay import (
     _Params,
     _release,
 )
-from authwatch.streaming.jobs import read_stream
+from authwatch.streaming.jobs import latest_snapshot, read_stream, write_batch
 
 OUTPUT_SCHEMA = "ip string, log_seq long, ts timestamp, action string, description string"
 STATE_SCHEMA = "blob string"
@@ -231,10 +232,10 @@ def start_decisions(
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Run the decision stream; append audit rows and rule changes per batch.
+    """Run the decision stream; write audit rows, rule changes and client statistics per batch.
 
-    Each micro-batch writes ``audit/batch=<id>`` and ``rules/batch=<id>``
-    with overwrite, so a batch replayed after a restart is not duplicated.
+    ``client_stats`` gets a snapshot per micro-batch: the one before plus the
+    batch's rows. A batch repeated after a restart adds nothing.
     """
     raw = read_stream(spark, events_dir, schemas.LOGIN_EVENTS, files_per_batch)
     raw = raw.filter(F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("event_code").isNotNull())
@@ -246,14 +247,18 @@ def start_decisions(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out}/audit/batch={batch_id}")
-        batch.filter(F.col("action").isin(BLOCKED, UNBLOCK)).select(
+        write_batch(batch, f"{out}/audit", batch_id)
+        rules = batch.filter(F.col("action").isin(BLOCKED, UNBLOCK)).select(
             "ts",
             F.when(F.col("action") == BLOCKED, "add").otherwise("remove").alias("op"),
             "ip",
             F.lit(RULE_GROUP).alias("rule_group"),
             F.concat(F.lit(RULE_GROUP + " - "), F.col("ip")).alias("rule_name"),
-        ).write.mode("overwrite").parquet(f"{out}/rules/batch={batch_id}")
+        )
+        write_batch(rules, f"{out}/rules", batch_id)
+        before = latest_snapshot(batch.sparkSession, f"{out}/client_stats", batch_id)
+        stats = au.stat_counts(batch) if before is None else au.refresh_stats(before, batch, batch.limit(0))
+        write_batch(stats, f"{out}/client_stats", batch_id)
         batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
