@@ -53,33 +53,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a null id never is a group's smallest unless all its ids are null. Other
     columns are ignored. An empty input gives an empty result.
     """
+    found = _grouped(docs, id_col, text_col)
+    return found.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id.
+
+    A row is known by its id and text together, so different texts without an id,
+    or under the same one, all stay. Repeated rows count as one.
+    """
+    found = _grouped(docs, id_col, text_col)
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = found.where("root is not null").groupBy("root").agg(F.min(own).alias("own"))
+    kept = first.select("own.doc_id", "own.text_hash").union(
+        found.where("root is null").select("doc_id", "text_hash").distinct()
+    )
+    rows = docs.withColumn("_text_hash", F.xxhash64(F.col(text_col).cast("string")))
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_hash") == F.col("k.text_hash"))
+    rows = rows.alias("d").join(kept.alias("k"), same, "left_semi")
+    return rows.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``docs``: ``doc_id, text_hash, n_shingles, root, component_id``; ``root`` names the group."""
     ship_code()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stored(
         docs.mapInArrow(
-            _sketch, f"doc_id {id_type}, n_shingles long, set_id binary, orders array<binary>, marks binary"
+            _sketch,
+            f"doc_id {id_type}, text_hash long, n_shingles long, set_id binary, orders array<binary>, marks binary",
         ),
         "sketches",
     )
-    sets = stored(
-        sketches.where("set_id is not null")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("orders").alias("orders"), F.first("marks").alias("marks")),
-        "sets",
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    sets = sketches.where("set_id is not null").groupBy("set_id").agg(
+        F.min(own).alias("own"), F.first("orders").alias("orders"), F.first("marks").alias("marks")
     )
+    sets = stored(sets.select("set_id", "own.doc_id", "own.text_hash", "orders", "marks"), "sets")
     groups = _groups(_candidates(sets), sets, docs)
     named = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id")
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(smallest, "root").select("set_id", "component_id")
+    linked = named.join(smallest, "root").select("set_id", "root", "component_id")
     component = sets.select("set_id", "doc_id").join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("component_id", "doc_id").alias("component_id")
+        "set_id", F.coalesce("root", "set_id").alias("root"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    found = sketches.select("doc_id", "n_shingles", "set_id").join(component, "set_id", "left")
+    found = sketches.select("doc_id", "text_hash", "n_shingles", "set_id").join(component, "set_id", "left")
     component_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
-    )
+    return found.select("doc_id", "text_hash", "n_shingles", "root", component_id.alias("component_id"))
 
 
 def _signature(items: np.ndarray) -> np.ndarray:
@@ -114,10 +139,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 marks.append((low >> np.uint64(24)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
+                    part.column(0), part.column(2), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
                     pa.array(orders, pa.list_(pa.binary())), pa.array(marks, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "orders", "marks"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "orders", "marks"],
             )
 
 
@@ -198,8 +223,9 @@ def _groups(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``(node, root)`` of the sets that have links, from the candidate pairs."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = wanted.join(sets.select("set_id", "doc_id"), "set_id")
-    texts = docs.alias("d").join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
+    wanted = wanted.join(sets.select("set_id", "doc_id", "text_hash"), "set_id")
+    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
+    texts = docs.alias("d").join(wanted.alias("w"), same)
     full = texts.select("set_id", "text").mapInArrow(_full_set, "set_id binary, items binary")
     full = stored(full.groupBy("set_id").agg(F.first("items").alias("items")), "full")
 
@@ -221,7 +247,7 @@ def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def _full_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each wanted set's items; another text under the same document id drops out."""
+    """Each wanted set's items."""
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from authwatch.llm import mixing, quality
 from authwatch.llm.jobs import documents
 from authwatch.llm.line_templates import drop_recurring_lines
-from authwatch.llm.near_duplicates import near_duplicates
+from authwatch.llm.near_duplicates import one_per_group
 from authwatch.llm.packing import pack_documents
 from authwatch.llm.storage import stored
 from authwatch.llm.tokens import tokenizer_path
@@ -35,9 +35,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    rows = docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    return one_per_group(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from authwatch.llm.components import connected_components
 from authwatch.llm.exact_duplicates import build_index, exact_duplicates
 from authwatch.llm.line_templates import drop_recurring_lines
-from authwatch.llm.near_duplicates import _closest, near_duplicates
+from authwatch.llm.near_duplicates import _closest, near_duplicates, one_per_group
 from authwatch.llm.packing import pack_documents, pack_lengths
 from authwatch.llm.quality import judge
 from authwatch.llm.sharding import fill_table, place_in_shards
@@ -84,6 +84,15 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert near_duplicates(none).collect() == []
 
 
+def test_texts_without_an_id_or_under_a_used_one_all_stay(spark):
+    texts = [" ".join(prose(500 + i, 60)) for i in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:8]] + [(8, texts[8])]
+    repeated = [(None, texts[0]), (9, texts[4] + " end"), (None, texts[8] + " end"), (7, texts[5])]
+    df = spark.createDataFrame(rows + repeated + [(None, None), (3, "")], "doc_id long, text string")
+    kept = Counter(map(tuple, one_per_group(df).collect()))
+    assert kept == Counter([*rows, (None, None), (3, "")])
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (100, 100), (101, 100), (205, 200), (205, 203)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
