@@ -2,7 +2,7 @@
 
 An assistant message may hold ``{"tool_calls": [{"id", "name", "arguments"}]}``,
 a tool message ``{"tool_call_id", "content"}``. Calls and results are hash-joined
-by conversation and identifier, ordered so that a call comes after those whose
+by conversation, identifier and use of the identifier, ordered so that a call comes after those whose
 results its arguments use (``${id}``), validated against the tools' schemas and
 written as canonical JSON. Only DataFrame functions are used.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.llm.storage import stored
@@ -25,6 +25,7 @@ KINDS = {
     "object": "^OBJECT", "array": "^ARRAY",
 }
 KEY = ["conv_id", "call_id"]
+USE = [*KEY, "use"]
 
 
 def problems(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:
@@ -53,26 +54,48 @@ def problems(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> C
     return found
 
 
+def _latest(asked: DataFrame, calls: DataFrame) -> DataFrame:
+    """``asked`` with ``latest``: the last use of its identifier up to its turn, or else the first turn's last use.
+
+    Null for an identifier that no call has. ``early`` marks rows before any use.
+    """
+    both = asked.withColumn("asks", F.lit(True)).unionByName(calls.select(*KEY, "turn", "last"), allowMissingColumns=True)
+    whole = Window.partitionBy(*KEY)
+    both = both.withColumn("until", F.max("last").over(whole.orderBy("turn"))).withColumn("first", F.min("last").over(whole))
+    both = both.where("asks").withColumn("early", F.col("until").isNull())
+    return both.withColumn("latest", F.coalesce("until", "first")).drop("asks", "last", "until", "first")
+
+
 def _levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level`` of the calls that use others' results.
+    """``conv_id, call_id, use, level`` of the calls that use others' results.
 
     A call's level is one above the highest that it uses. Each round settles the
     calls whose needs are all settled; those in a cycle never are and get no row.
+    A reference means the identifier's latest use, but not the call itself if
+    there is an earlier one.
     """
-    needs = calls.select(*KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("needed"))
-    known = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = stored(needs.join(known, ["conv_id", "needed"]), "needs")
-    users = needs.select(*KEY).distinct()
-    used = needs.select("conv_id", F.col("needed").alias("call_id")).distinct()
-    settled = stored(used.join(users, KEY, "left_anti").withColumn("level", F.lit(0)), "levels")
+    needs = calls.select(
+        "conv_id", "turn", F.col("call_id").alias("user"), "use",
+        F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("call_id"),
+    )
+    needs = _latest(needs, calls).where("latest is not null")
+    itself = (F.col("user") == F.col("call_id")) & (F.col("latest") >= F.col("use")) & (F.col("use") > 1)
+    needs = needs.select(
+        "conv_id", F.col("user").alias("call_id"), "use", F.col("call_id").alias("needed"),
+        F.when(itself, F.col("use") - 1).otherwise(F.col("latest")).alias("needed_use"),
+    )
+    needs = stored(needs, "needs")
+    users = needs.select(*USE).distinct()
+    used = needs.select("conv_id", F.col("needed").alias("call_id"), F.col("needed_use").alias("use")).distinct()
+    settled = stored(used.join(users, USE, "left_anti").withColumn("level", F.lit(0)), "levels")
     done = settled
     while settled.count():
-        open_ = needs.join(done.select(*KEY), KEY, "left_anti")
-        at = open_.join(done.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
-        ready = at.groupBy(*KEY).agg(F.count_if(F.col("level").isNull()).alias("waiting"), (F.max("level") + 1).alias("level"))
-        settled = stored(ready.where("waiting = 0").select(*KEY, "level"), "levels")
+        open_ = needs.join(done.select(*USE), USE, "left_anti")
+        at = open_.join(done.toDF("conv_id", "needed", "needed_use", "level"), ["conv_id", "needed", "needed_use"], "left")
+        ready = at.groupBy(*USE).agg(F.count_if(F.col("level").isNull()).alias("waiting"), (F.max("level") + 1).alias("level"))
+        settled = stored(ready.where("waiting = 0").select(*USE, "level"), "levels")
         done = done.union(settled)
-    return users.join(done, KEY, "left")
+    return users.join(done, USE, "left")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -81,31 +104,44 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ``messages`` has ``conv_id, turn, role, text``. Returns ``conv_id, call_id,
     level, turn, place, name, status, problems, record``; within a conversation,
     the order ``level, turn, place`` is topological. ``status`` is ``ok``,
-    ``invalid``, ``cyclic``, ``unanswered`` or ``orphan`` (a result without a call).
+    ``invalid``, ``cyclic``, ``unanswered``, ``orphan`` (a result without a call) or
+    ``unidentified`` (a call or result without an identifier, which nothing can be linked with).
     ``record`` is JSON with sorted keys and no spaces.
 
     Messages that hold neither calls nor results are passed over, nulls included.
-    Of repeated identifiers in a conversation the first use counts. Calls without
-    an identifier are passed over. Other columns are ignored.
+    An identifier may be used again in a conversation: a result belongs to the
+    latest turn that used it, and there the n-th result to the n-th call. Repeated
+    messages count once. Other columns are ignored.
     """
     rows = messages.select("conv_id", "turn", "role", "text")
     calls = rows.where("role = 'assistant'").select(
         "conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("place", "call")
     )
-    first = F.min(F.struct("turn", "place", F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments")))
-    calls = calls.where("call.id is not null").groupBy("conv_id", F.col("call.id").alias("call_id")).agg(first.alias("f"))
-    calls = stored(calls.select(*KEY, "f.*"), "calls")
+    calls = calls.select("conv_id", F.col("call.id").alias("call_id"), "turn", "place", "call.name", "call.arguments")
+    calls = stored(calls.where("call is not null").distinct(), "calls")
+    unnamed = calls.where("call_id is null")
+    by_key = Window.partitionBy(*KEY)
+    calls = calls.where("call_id is not null").withColumn("use", F.row_number().over(by_key.orderBy("turn", "place", "name", "arguments")))
+    calls = stored(calls.withColumn("last", F.max("use").over(Window.partitionBy(*KEY, "turn"))), "uses")
 
     results = rows.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT).alias("r"))
-    results = results.where("r.tool_call_id is not null").groupBy("conv_id", F.col("r.tool_call_id").alias("call_id"))
-    results = results.agg(F.min(F.struct("turn", "r.content")).alias("result"))
+    results = results.select("conv_id", F.col("r.tool_call_id").alias("call_id"), "turn", "r.content").distinct()
+    lost = results.where("call_id is null and content is not null")
+    results = _latest(results.where("call_id is not null"), calls)
+    nth = F.row_number().over(Window.partitionBy(*KEY, "latest").orderBy("early", "turn", "content"))
+    results = results.select(*KEY, F.struct("turn", "content").alias("result"), F.col("latest").alias("last"), nth.alias("nth"))
 
     levels = _levels(calls).withColumn("uses", F.lit(True))
-    linked = calls.join(levels, KEY, "left").withColumn("answered", F.lit(True)).join(results, KEY, "full")
+    nth = F.row_number().over(Window.partitionBy(*KEY, "last").orderBy("use"))
+    linked = calls.join(levels, USE, "left").withColumn("called", F.lit(True)).withColumn("nth", nth)
+    linked = linked.join(results, [*KEY, "last", "nth"], "full")
+    linked = linked.unionByName(unnamed.withColumn("called", F.lit(True)), allowMissingColumns=True)
+    linked = linked.unionByName(lost.select("conv_id", "call_id", F.struct("turn", "content").alias("result")), allowMissingColumns=True)
     wrong = problems(F.col("name"), F.col("arguments"), tools)
-    linked = linked.withColumn("problems", F.when(F.col("turn").isNotNull(), wrong))
+    linked = linked.withColumn("problems", F.when(F.col("called"), wrong))
     status = (
-        F.when(F.col("answered").isNull(), "orphan")
+        F.when(F.col("call_id").isNull(), "unidentified")
+        .when(F.col("called").isNull(), "orphan")
         .when(F.col("uses") & F.col("level").isNull(), "cyclic")
         .when(F.size("problems") > 0, "invalid")
         .when(F.col("result").isNull(), "unanswered")
@@ -115,8 +151,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name",
         F.col("result.content").alias("result"),
     ))
-    level = F.when(F.col("uses"), F.col("level")).when(F.col("answered"), 0)
+    level = F.when(F.col("uses"), F.col("level")).when(F.col("called"), 0)
     return linked.select(
-        *KEY, level.alias("level"), F.coalesce("turn", "result.turn").alias("turn"), "place", "name",
+        *KEY, level.alias("level"), F.when(F.col("called"), F.col("turn")).otherwise(F.col("result.turn")).alias("turn"), "place", "name",
         status.alias("status"), "problems", record.alias("record"),
     )

@@ -57,7 +57,11 @@ def test_tool_calls(spark):
         (3, 1, "assistant", None), (None, 1, "assistant", "no json {"), (3, 2, "tool", "{}"),
     ]
     messages = spark.createDataFrame([(*r, "x") for r in [*rows, rows[1]]], "conv_id long, turn long, role string, text string, level string")
-    got = {(r["conv_id"], r["call_id"]): r for r in link_tool_calls(messages, TOOLS).collect()}
+    linked = link_tool_calls(messages, TOOLS).collect()
+    again = [r for r in linked if (r["conv_id"], r["call_id"], r["turn"]) == (1, "a", 5)]
+    assert [(r["status"], r["level"]) for r in again] == [("unanswered", 0)]
+    got = {(r["conv_id"], r["call_id"]): r for r in linked if r not in again}
+    assert len(got) == len(linked) - 1
     assert {k: (r["status"], r["level"]) for k, r in got.items()} == {
         (1, "a"): ("ok", 0), (1, "b"): ("ok", 1), (1, "c"): ("unanswered", 2), (1, "d"): ("cyclic", None), (1, "e"): ("cyclic", None),
         (2, "a"): ("invalid", 0), (2, "f"): ("invalid", 0), (2, "zz"): ("orphan", None),
@@ -66,3 +70,24 @@ def test_tool_calls(spark):
     assert sorted(got[2, "a"]["problems"]) == ["x is not of type integer", "y is missing", "z is unknown"]
     assert got[2, "f"]["problems"] == ["unknown tool"]
     assert link_tool_calls(messages.limit(0), TOOLS).collect() == []
+
+
+def test_identifiers_that_start_again_and_missing_ones(spark):
+    # Made-up chat turns; each one numbers its calls from zero.
+    said = lambda *calls: json.dumps({"tool_calls": calls})
+    answer = lambda call_id, content: json.dumps({"tool_call_id": call_id, "content": content})
+    rows = [
+        (1, 1, "assistant", said(call("c0", x=1, y=1), call("c1", x=1, y=2))), (1, 2, "tool", answer("c1", "3")),
+        (1, 3, "assistant", said(call("c0", x="${c0}", y=2))), (1, 4, "tool", answer("c0", "4")), (1, 5, "tool", answer("c0", "5")),
+        (1, 6, "assistant", said(call("c1", x="${c0}", y=3), call(None, x=1, y=1))), (1, 7, "tool", answer("c1", "7")),
+        (1, 8, "assistant", said(call("p", x=1, y=1), call("p", x=2, y=2))), (1, 9, "tool", answer("p", "2")), (1, 10, "tool", answer("p", "4")),
+        (1, None, "assistant", said(call("n", x=1, y=1))), (1, 11, "tool", json.dumps({"content": "whose?"})),
+    ]
+    got = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), TOOLS).collect()
+    found = {(r["call_id"], r["turn"], r["place"]): (r["status"], r["level"], json.loads(r["record"]).get("result")) for r in got}
+    assert len(found) == len(got)
+    assert found == {
+        ("c0", 1, 0): ("unanswered", 0, None), ("c1", 1, 1): ("ok", 0, "3"), ("c0", 3, 0): ("ok", 1, "4"), ("c0", 5, None): ("orphan", None, "5"),
+        ("c1", 6, 0): ("ok", 2, "7"), (None, 6, 1): ("unidentified", 0, None), ("p", 8, 0): ("ok", 0, "2"), ("p", 8, 1): ("ok", 0, "4"),
+        ("n", None, 0): ("unanswered", 0, None), (None, 11, None): ("unidentified", None, "whose?"),
+    }
