@@ -9,7 +9,8 @@ content. The article is the innermost element that holds nearly all marked text;
 its other blocks, such as short headings, belong to it too.
 
 Elements whose tag or class declares them as something else (menus, footers,
-adverts, forms, comments) are skipped with all that they hold.
+adverts, forms, comments) are skipped with all that they hold. Forms and labelled
+elements that wrap the page's content are not: there the ratios decide.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from authwatch.config import ship_code
 
 SKIPPED = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea iframe svg "
+    "head title script style noscript template nav header footer aside button select textarea iframe svg "
     "object canvas dialog menu".split()
 )
 #: Words of a class, id or role that declare an element as something other than the article.
@@ -36,6 +37,8 @@ LABELS = frozenset(
     "newsletter notice notices notification pager pagination popup promo promotion related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of readers' remarks, which can be longer than the article.
+REMARKS = frozenset("comment comments disqus replies respond".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr br".split()
@@ -54,12 +57,18 @@ COVERED = 0.9
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[path, ancestors, text parts]`` for each text block outside skipped elements."""
+    """Collects ``[path, ancestors, parts]`` for each text block outside skipped tags.
+
+    A part is ``(doubtful, linked, text)``: the forms and labelled elements around
+    it, which ``wrongly_labelled`` judges once the page is read, and whether it is
+    a link's.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, element number, skipped
+        self.open: list[tuple[str, int, bool, tuple, bool]] = []  # tag, element number, skipped, doubtful, linked
         self.elements, self.blocks, self.fresh = 0, [], True
+        self.remarks, self.titled, self.articles = set(), set(), []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -72,9 +81,38 @@ class _Blocks(HTMLParser):
             self.fresh = True
             self._close_before({"p"} | ENDS.get(tag, set()))
         labels = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        own = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(labels & LABELS)
         self.elements += 1
-        self.open.append((tag, self.elements, own or bool(self.open and self.open[-1][2])))
+        _, _, skipped, doubtful, linked = self.open[-1] if self.open else ("", 0, False, (), False)
+        skipped = skipped or tag in SKIPPED
+        if tag == "form" or tag not in ("html", "body", "article", "main") and labels & LABELS:
+            doubtful = (*doubtful, self.elements)
+            if labels & REMARKS:
+                self.remarks.add(self.elements)
+        if tag in ("main", "h1") and not skipped:
+            self.titled.update(e for e in doubtful if e != self.elements)
+        if tag in ("main", "article") and not skipped:
+            self.articles.append(doubtful)
+        self.open.append((tag, self.elements, skipped, doubtful, linked or tag == "a"))
+
+    def wrongly_labelled(self) -> set[int]:
+        """Doubtful elements that hold the main element, the title, most of the text or the page's only articles.
+
+        One block of text, such as an advert longer than the article, is no wrapper if there is an article.
+        """
+        held: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+        total = 0
+        for _, _, parts in self.blocks:
+            for doubtful, _, text in parts:
+                total += len(text.strip())
+                for element in doubtful:
+                    held[element][0] += len(text.strip())
+            for element in {e for doubtful, _, _ in parts for e in doubtful}:
+                held[element][1] += 1
+        most = {e: n for e, (size, n) in held.items() if 2 * size > total and e not in self.remarks}
+        kept = self.titled | {e for e, n in most.items() if n > 1}
+        if not any(kept.issuperset(doubtful) for doubtful in self.articles):
+            kept |= set(most) | {e for doubtful in self.articles for e in doubtful if e not in self.remarks}
+        return kept
 
     def _close_before(self, tags: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -99,10 +137,10 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if not data.strip():
                 return
-            outer = [(t, n) for t, n, _ in self.open if t not in INLINE]
+            outer = [(t, n) for t, n, *_ in self.open if t not in INLINE]
             self.blocks.append(("/".join(t for t, _ in outer), [n for _, n in outer], []))
             self.fresh = False
-        self.blocks[-1][2].append(data)
+        self.blocks[-1][2].append((*(self.open[-1][3:] if self.open else ((), False)), data))
 
 
 def main_text(html: str) -> str:
@@ -110,8 +148,12 @@ def main_text(html: str) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = [(path, inside, SPACE.sub(" ", "".join(parts)).strip()) for path, inside, parts in parser.blocks]
-    blocks = [b for b in blocks if b[2]]
+    kept, blocks, links = parser.wrongly_labelled(), [], []
+    for path, inside, parts in parser.blocks:
+        parts = [(linked, text) for doubtful, linked, text in parts if kept.issuperset(doubtful)]
+        if text := SPACE.sub(" ", "".join(text for _, text in parts)).strip():
+            blocks.append((path, inside, text))
+            links.append(2 * sum(len(text.strip()) for linked, text in parts if linked) > len(text))
     if not blocks:
         return ""
 
@@ -134,7 +176,8 @@ def main_text(html: str) -> str:
                 held[element] += len(text)
     total = sum(len(text) for path, _, text in blocks if path in content)
     article = max((e for e, n in held.items() if n >= COVERED * total and _spans(e, blocks)), default=None)
-    return "\n\n".join(text for _, inside, text in blocks if article is None or article in inside)
+    chosen = [article is None or article in inside for _, inside, _ in blocks]
+    return "\n\n".join(text for (_, _, text), own in zip(blocks, chosen, strict=True) if own)
 
 
 def _spans(element: int, blocks: list) -> bool:

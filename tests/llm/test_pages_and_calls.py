@@ -31,6 +31,21 @@ def test_link_lists_without_a_label_are_left_out():
     assert main_text(f"<body><div class=x1>{links}</div><div class=x2>{story}</div></body>").count("\n\n") == 7
 
 
+STORY = "".join(f"<p>Sentence {i}, which has some length, ends here. Another one follows it.</p>" for i in range(8))
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(9)) + "</ul>"
+
+
+def test_labelled_wrappers_and_forms_around_the_page_are_read():
+    story = main_text(f"<div>{STORY}</div>")
+    remarks = "<div class=comments><article>" + "<p>I agree, fully. Great read, thanks, all of you!</p>" * 30 + "</article></div>"
+    for start, end in (("<form action=/>", "</form>"), ("<div class='content has-sidebar'>", "</div>")):
+        assert main_text(f"<body>{start}{LINKS}<div>{STORY}</div><div class=sidebar><p>See this, too.</p></div>{end}</body>") == story
+        page = f"<body>{start}<div><h1>Title</h1>{STORY}</div>{remarks}{end}</body>"
+        assert main_text(page) == f"Title\n\n{story}"
+    assert main_text("<div class=ad>Buy this, now, and that.</div><article><h1>T</h1><p>Short.</p></article>") == "T\n\nShort."
+    assert main_text(f"<article>{STORY}</article><div class=related><article><p>A teaser, short.</p></article></div>") == story
+
+
 def test_page_rows(spark):
     rows = [(1, "u", PAGE, 5), (1, "u", PAGE, 5), (2, None, None, 6), (None, "v", "<p>é</p>", 7)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
