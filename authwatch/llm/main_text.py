@@ -6,7 +6,8 @@ menus and notices put little text on theirs. Per path, the mean text length and
 the mean number of punctuation marks are taken, smoothed over the paths in page
 order and multiplied. Paths above a share of the page's strongest one mark
 content. The article is the innermost element that holds nearly all marked text;
-its other blocks, such as short headings, belong to it too.
+its other blocks, such as short headings, belong to it too, and so do a title and
+lead that stand around it.
 
 Elements whose tag or class declares them as something else (menus, footers,
 adverts, forms, comments) are skipped with all that they hold. Forms and labelled
@@ -50,6 +51,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("ul ol dl table article section main body html div".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SPACE = re.compile(r"\s+")
+HEADING = re.compile(r"(^|/)h[1-6]$")
 #: Share of the strongest path's value from which a path is content.
 THRESHOLD = 0.25
 #: Share of the marked text that the article's element holds.
@@ -177,9 +179,30 @@ def main_text(html: str) -> str:
     total = sum(len(text) for path, _, text in blocks if path in content)
     article = max((e for e, n in held.items() if n >= COVERED * total and _spans(e, blocks)), default=None)
     chosen = [article is None or article in inside for _, inside, _ in blocks]
+    if article is not None:
+        chosen = _widened(article, chosen, blocks, links, content)
     return "\n\n".join(text for (_, _, text), own in zip(blocks, chosen, strict=True) if own)
 
 
+def _widened(article: int, chosen: list[bool], blocks: list, links: list[bool], content: set[str]) -> list[bool]:
+    """The chosen blocks with those, such as title and lead, that stand around the article's element.
+
+    Inside an article or main element that is all but link lists. Elsewhere it is
+    what the outermost element holds that adds only headings and content.
+    """
+    path, inside, _ = blocks[chosen.index(True)]
+    outer = list(zip(path.split("/"), inside, strict=True))[: inside.index(article) + 1]
+    if declared := [element for tag, element in outer if tag in ("article", "main")]:
+        return [own or declared[-1] in b[1] and not link for own, b, link in zip(chosen, blocks, links, strict=True)]
+    for _, element in reversed(outer[:-1]):
+        wider = [element in b[1] for b in blocks]
+        for (at, _, _), own, new, link in zip(blocks, chosen, wider, links, strict=True):
+            if new and not own and (link or at not in content and not HEADING.search(at)):
+                return chosen
+        chosen = wider
+    return chosen
+
+
 def _spans(element: int, blocks: list) -> bool:
     """Whether an element is more than one block's own, unless the page has one block only."""
     return len(blocks) == 1 or any(element in inside[:-1] for _, inside, _ in blocks)

@@ -35,6 +35,13 @@ STORY = "".join(f"<p>Sentence {i}, which has some length, ends here. Another one
 LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(9)) + "</ul>"
 
 
+def test_title_and_lead_around_a_nested_body_stay():
+    for tag in ("article", "main", "div"):
+        lead = "Lead" if tag != "div" else "The lead has some length too, and says what follows. It ends here."
+        text = main_text(f"<body><div>{LINKS}</div><{tag}><h1>Title</h1><p>{lead}</p><div>{STORY}</div></{tag}></body>")
+        assert text.startswith(f"Title\n\n{lead}\n\nSentence 0") and text.count("\n\n") == 9 and "Link" not in text
+
+
 def test_labelled_wrappers_and_forms_around_the_page_are_read():
     story = main_text(f"<div>{STORY}</div>")
     remarks = "<div class=comments><article>" + "<p>I agree, fully. Great read, thanks, all of you!</p>" * 30 + "</article></div>"
