@@ -6,18 +6,21 @@ their first four words, digits left out. In each leaf,
 the most common word of each place makes up the leaf's template; lines that
 agree with it in most places are its instances, and any other line of the leaf
 is a template of its own. A template that recurs across documents is dropped
-from all of them but the first. Only DataFrame functions are used.
+from all of them but the first; the longer it is, the fewer documents that takes. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.storage import stored
 from authwatch.llm.words import BLANKS, text_of, word_count
 
+#: Documents in which a short line recurs.
 MIN_DOCUMENTS = 5
+#: Words that a line has in all its documents together from which it recurs in fewer, two at least.
+RECURRING_WORDS = 100
 MIN_WORDS = 5
 LEADING = 4
 #: Share of places in which an instance agrees with its template.
@@ -27,8 +30,14 @@ SIMILARITY = 0.7
 LARGEST_LOSS = 0.6
 
 
+def _needed(n_words: Column, min_documents: int) -> Column:
+    """Documents that make a line of so many words a recurring one."""
+    fewest = F.greatest(F.ceil(RECURRING_WORDS / n_words), F.lit(2))
+    return F.least(fewest, F.lit(min_documents))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, place, line, leaf`` of every line that is long enough.
+    """``doc_id, text_hash, place, line, n_words, leaf`` of every line that is long enough.
 
     The leaf needs no list of words: their number is that of the spaces, and the
     first words are what stands before the fourth space.
@@ -37,7 +46,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     leading = F.translate(F.substring_index("line", " ", LEADING), "0123456789", "")
-    return lines.where(spaces >= MIN_WORDS - 1).withColumn("leaf", F.xxhash64(spaces, leading))
+    lines = lines.where(spaces >= MIN_WORDS - 1)
+    return lines.withColumn("n_words", spaces + 1).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -46,29 +56,32 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     ``docs`` has ``doc_id, text, text_hash``. Documents of equal text count as one.
     """
     lines = _lines(docs)
-    busy = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    busy = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.max("n_words").alias("n_words"))
+    busy = busy.where(F.col("n") >= _needed(F.col("n_words"), min_documents)).select("leaf")
     lines = lines.join(stored(busy, "leaves"), "leaf").withColumn("tokens", F.split("line", " ")).drop("line")
     lines = stored(lines, "lines")
 
+    # Of equally common words those of one line win, so that two lines never make a template between them.
     common = (
-        lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
-        .groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
-        .groupBy("leaf", "at").agg(F.max(F.struct("n", "token"))["token"].alias("token"))
+        lines.select("leaf", F.xxhash64("tokens").alias("variant"), F.posexplode("tokens").alias("at", "token"))
+        .groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.min("variant").alias("variant"))
+        .groupBy("leaf", "at").agg(F.max(F.struct("n", "variant", "token"))["token"].alias("token"))
         .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "token")))["token"].alias("template"))
     )
     agrees = F.zip_with("tokens", "template", lambda a, b: F.when(a == b, 1).otherwise(0))
     agreeing = F.aggregate(agrees, F.lit(0), lambda total, x: total + x)
     lines = lines.join(common, "leaf").select(
-        "doc_id", "text_hash", "place", "leaf", F.size("tokens").alias("n_words"),
+        "doc_id", "text_hash", "place", "leaf", "n_words",
         F.when(agreeing >= SIMILARITY * F.size("tokens"), 0).otherwise(F.xxhash64("tokens")).alias("variant"),
     )
     lines = stored(lines, "templates")
 
-    owners = lines.groupBy("leaf", "variant", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    owners = lines.groupBy("leaf", "variant", "text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
     owners = owners.groupBy("leaf", "variant").agg(
-        F.count("*").alias("documents"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"].alias("owner")
+        F.count("*").alias("documents"), F.max("n_words").alias("n_words"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"].alias("owner")
     )
-    dropped = lines.join(owners.where(F.col("documents") >= min_documents), ["leaf", "variant"])
+    owners = owners.where(F.col("documents") >= _needed(F.col("n_words"), min_documents)).drop("n_words")
+    dropped = lines.join(owners, ["leaf", "variant"])
     return dropped.where("text_hash != owner").groupBy("doc_id", "text_hash").agg(
         F.collect_set("place").alias("places"), F.sum("n_words").alias("lost_words"), F.count("*").alias("lost_lines")
     )

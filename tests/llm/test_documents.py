@@ -163,6 +163,17 @@ def test_recurring_lines_go_from_all_but_the_first(spark, docs, none):
     assert drop_recurring_lines(none).collect() == []
 
 
+def test_long_passages_recur_in_two_documents(spark):
+    passage, start = " ".join(prose(900, 60)), " ".join(prose(901, 4))
+    own = [" ".join(prose(910 + i, 80)) for i in range(5)]
+    rows = [(0, f"{own[0]}\n{passage}"), (1, f"{passage}\n{own[1]}"), (2, own[2])]
+    # Lines of one length and beginning that have little else in common.
+    half = prose(920, 20)
+    rows += [(3 + i, f"{own[3 + i]}\n{start} {' '.join(half + prose(930 + i, 36))}") for i in range(2)]
+    got = dict(map(tuple, drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect()))
+    assert got == dict(rows) | {1: own[1]}
+
+
 def test_encoder_equals_the_tokenizer():
     encoder = Encoder.of(tokenizer_path())
     texts = ["", " ", "a  b\n\n c\t\td  ", "it's  don't\n's", "naïve café, ñu! x_1 ünï", "日本語 テ🙂", "a b 　c", "é́x",
