@@ -6,7 +6,9 @@ their first four words, digits left out. In each leaf,
 the most common word of each place makes up the leaf's template; lines that
 agree with it in most places are its instances, and any other line of the leaf
 is a template of its own. A template that recurs across documents is dropped
-from all of them but the first; the longer it is, the fewer documents that takes. Only DataFrame functions are used.
+from all of them but the first; the longer it is, the fewer documents that takes.
+Copies of a document count as that document: what only they share stays for
+document deduplication, and they lose the same notices as the original. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from authwatch.llm.components import connected_components
 from authwatch.llm.storage import stored
-from authwatch.llm.words import BLANKS, text_of, word_count
+from authwatch.llm.words import BLANKS
 
 #: Documents in which a short line recurs.
 MIN_DOCUMENTS = 5
@@ -25,9 +28,8 @@ MIN_WORDS = 5
 LEADING = 4
 #: Share of places in which an instance agrees with its template.
 SIMILARITY = 0.7
-#: A document that would lose a larger share of its words is a copy of others,
-#: not one with boilerplate; it is left whole for document deduplication.
-LARGEST_LOSS = 0.6
+#: Share of the words of two documents, taken together, that common lines hold if one is a copy of the other.
+COPIED = 0.75
 
 
 def _needed(n_words: Column, min_documents: int) -> Column:
@@ -37,13 +39,15 @@ def _needed(n_words: Column, min_documents: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, place, line, n_words, leaf`` of every line that is long enough.
+    """``doc_id, text_hash, total, place, line, n_words, leaf`` of every line that is long enough.
 
     The leaf needs no list of words: their number is that of the spaces, and the
     first words are what stands before the fourth space.
     """
-    lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    total = F.length("text") - F.length(F.translate("text", " \n", "")) + 1
+    lines = docs.select("doc_id", "text_hash", total.alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
+    # ``total`` counts the whole text's words in the same way.
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     leading = F.translate(F.substring_index("line", " ", LEADING), "0123456789", "")
     lines = lines.where(spaces >= MIN_WORDS - 1)
@@ -51,7 +55,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``doc_id, text_hash, places, lost_words``: the lines to drop, per document.
+    """``doc_id, text_hash, places``: the lines to drop, per document.
 
     ``docs`` has ``doc_id, text, text_hash``. Documents of equal text count as one.
     """
@@ -71,20 +75,53 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     agrees = F.zip_with("tokens", "template", lambda a, b: F.when(a == b, 1).otherwise(0))
     agreeing = F.aggregate(agrees, F.lit(0), lambda total, x: total + x)
     lines = lines.join(common, "leaf").select(
-        "doc_id", "text_hash", "place", "leaf", "n_words",
+        "doc_id", "text_hash", "total", "place", "leaf", "n_words",
         F.when(agreeing >= SIMILARITY * F.size("tokens"), 0).otherwise(F.xxhash64("tokens")).alias("variant"),
     )
     lines = stored(lines, "templates")
 
-    owners = lines.groupBy("leaf", "variant", "text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
+    held = lines.groupBy("text_hash", "leaf", "variant", "place").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("total").alias("total")
+    )
+    held = held.groupBy("text_hash", "leaf", "variant").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("total").alias("total"),
+        F.sum("n_words").alias("words"),
+    )
+    held = stored(held, "held")
+    copies = stored(_copies(held), "copies")
+
+    # A line stays where it is first, in an original rather than in a copy, which may be dropped later.
+    grouped = held.join(copies, "text_hash", "left").withColumn("root", F.coalesce("root", "text_hash"))
+    rank = F.struct(F.coalesce("copy", F.lit(False)).alias("copy"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "root")
+    owners = grouped.groupBy("leaf", "variant", "root").agg(F.min(rank).alias("rank"), F.max("n_words").alias("n_words"))
     owners = owners.groupBy("leaf", "variant").agg(
-        F.count("*").alias("documents"), F.max("n_words").alias("n_words"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"].alias("owner")
+        F.count("*").alias("documents"), F.max("n_words").alias("n_words"), F.min("rank")["root"].alias("owner")
     )
-    owners = owners.where(F.col("documents") >= _needed(F.col("n_words"), min_documents)).drop("n_words")
-    dropped = lines.join(owners, ["leaf", "variant"])
-    return dropped.where("text_hash != owner").groupBy("doc_id", "text_hash").agg(
-        F.collect_set("place").alias("places"), F.sum("n_words").alias("lost_words"), F.count("*").alias("lost_lines")
+    owners = owners.where((F.col("documents") > 1) & (F.col("documents") >= _needed(F.col("n_words"), min_documents)))
+    dropped = lines.join(owners.select("leaf", "variant", "owner"), ["leaf", "variant"]).join(copies, "text_hash", "left")
+    dropped = dropped.where(F.coalesce("root", "text_hash") != F.col("owner"))
+    return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+
+
+def _copies(held: DataFrame) -> DataFrame:
+    """``text_hash, root, copy`` of the texts that are copies or have some; ``root`` names the group.
+
+    Each text is held against the one that was first with most of its lines.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = held.groupBy("leaf", "variant").agg(F.count("*").alias("n"), F.min(order)["text_hash"].alias("first"))
+    shared = held.join(firsts.where("n > 1"), ["leaf", "variant"]).where("text_hash != first")
+    shared = shared.groupBy("text_hash", "first").agg(F.sum("words").alias("words"))
+    pairs = shared.groupBy("text_hash").agg(F.max(F.struct("words", "first"))["first"].alias("first"))
+    other = held.select(
+        F.col("text_hash").alias("first"), "leaf", "variant", F.col("words").alias("first_words"), F.col("total").alias("first_total")
     )
+    both = held.join(pairs, "text_hash").join(other, ["first", "leaf", "variant"]).groupBy("text_hash", "first").agg(
+        F.sum(F.least("words", "first_words")).alias("common"), F.max(F.col("total") + F.col("first_total")).alias("total")
+    )
+    links = stored(both.where(F.col("common") >= COPIED * (F.col("total") - F.col("common"))).select("text_hash", "first"), "links")
+    groups = connected_components(links.toDF("a", "b")).toDF("text_hash", "root")
+    return groups.join(links.select("text_hash", F.lit(True).alias("copy")), "text_hash", "left")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,17 +135,14 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text_hash = F.xxhash64(F.col(text_col))
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), text_hash.alias("text_hash"))
     found = recurring_lines(slim.where("text is not null"), min_documents)
-    found = found.select(F.struct("doc_id", "text_hash").alias("_key"), F.struct("places", "lost_words").alias("_lost"))
+    found = found.select(F.struct("doc_id", "text_hash").alias("_key"), F.col("places").alias("_places"))
     joined = docs.withColumn("_key", F.struct(F.col(id_col).alias("doc_id"), text_hash.alias("text_hash")))
     joined = joined.join(found, "_key", "left")
-    copies = F.size("_lost.places") == 0
-    enough = F.col("_lost").isNotNull() & ~copies & (
-        F.col("_lost.lost_words") <= LARGEST_LOSS * word_count(text_of(text_col))
-    )
-    left = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains(F.col("_lost.places"), at))
-    number = F.when(enough, F.size("_lost.places")).otherwise(0)
+    cut = F.col("_places").isNotNull()
+    left = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains(F.col("_places"), at))
+    number = F.when(cut, F.size("_places")).otherwise(0)
     return joined.select(
-        *[F.when(enough, F.concat_ws("\n", left)).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c)
+        *[F.when(cut, F.concat_ws("\n", left)).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c)
           for c in docs.columns if c != "n_dropped_lines"],
         number.alias("n_dropped_lines"),
     )

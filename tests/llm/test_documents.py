@@ -174,6 +174,18 @@ def test_long_passages_recur_in_two_documents(spark):
     assert got == dict(rows) | {1: own[1]}
 
 
+def test_only_copies_keep_what_they_share(spark):
+    notice = " ".join(prose(940, 70))
+    own = [[" ".join(prose(950 + 20 * i + j, 12)) for j in range(2 if i else 30)] for i in range(7)]
+    rows = [(i, "\n".join([notice, *lines])) for i, lines in enumerate(own)]
+    # Most of these texts is the notice; the last ones are edited copies of a long text with it.
+    rows += [(20 + i, "\n".join([notice, *own[0][:-1], " ".join(prose(980 + i, 12))])) for i in range(6)]
+    rows += [(30, rows[3][1]), (3, rows[3][1])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, drop_recurring_lines(df).select("doc_id", "text").collect()))
+    assert got == Counter((i, t if i == 0 or 20 <= i < 30 else t.split("\n", 1)[1]) for i, t in rows)
+
+
 def test_encoder_equals_the_tokenizer():
     encoder = Encoder.of(tokenizer_path())
     texts = ["", " ", "a  b\n\n c\t\td  ", "it's  don't\n's", "naïve café, ñu! x_1 ünï", "日本語 テ🙂", "a b 　c", "é́x",
