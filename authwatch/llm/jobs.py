@@ -16,7 +16,9 @@ from authwatch.llm import near_duplicates as near
 from authwatch.llm.line_templates import drop_recurring_lines
 from authwatch.llm.main_text import extract_main_text
 from authwatch.llm.packing import pack_documents
+from authwatch.llm.resampling import resample
 from authwatch.llm.sharding import place_in_shards
+from authwatch.llm.simhash import fingerprint_groups
 from authwatch.llm.storage import small_table, stored
 from authwatch.llm.token_files import read_tokens, write_tokens
 from authwatch.llm.tokens import tokenizer_path
@@ -90,3 +92,14 @@ def line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return extract_main_text(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))
+
+
+def target_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the language of the benchmark texts."""
+    target = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return resample(documents(spark, tables_dir), target)
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and its group of documents with nearly the same one."""
+    return fingerprint_groups(documents(spark, tables_dir))
