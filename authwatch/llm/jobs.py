@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.members_key(F.array("source")).alias("members"),
         mixing.draw(0, F.col("doc_id"), F.col("text")).alias("draw"), word_count(text_of("text")).alias("size"),
     )
-    docs = stored(docs, "sizes")
+    docs = stored(docs.withColumn("draw", mixing.draw_apart("doc_id", "source", "size")), "sizes")
     plan = mixing.plan_mix(docs, mixing.weigh_sources)
     sizes = {tuple(r[0]): r[1] for r in docs.groupBy(F.array("source")).agg(F.sum("size")).collect()}
     targets = mixing.weigh_sources(sizes)

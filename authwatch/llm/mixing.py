@@ -105,6 +105,12 @@ def draw(seed: int, *identity: Column) -> Column:
     return F.xxhash64(F.lit(seed), *identity)
 
 
+def draw_apart(*order: str) -> Column:
+    """``draw`` with a place of its own for each of several rows that share one, in the given order."""
+    copy = F.row_number().over(Window.partitionBy("draw").orderBy(*order))
+    return F.when(copy == 1, F.col("draw")).otherwise(F.xxhash64("draw", copy))
+
+
 def plan_mix(docs: DataFrame, quotas: Callable[[dict], Mapping], max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How to choose documents from each pattern: ``members, passes, cut, extra``.
 
@@ -113,17 +119,16 @@ def plan_mix(docs: DataFrame, quotas: Callable[[dict], Mapping], max_repeats: in
     of sources, and returns the words wanted from each source. Only one row per
     pattern reaches the driver. :func:`copies` applies the plan.
 
-    The rest of a pattern's words, after whole passes, is met by the documents up
-    to ``cut`` in the random order. What is then missing is met by ``extra`` ones,
+    The rest of a pattern's words, after whole passes, is met by the documents before
+    ``cut`` in the random order. What is then missing is met by ``extra`` ones,
     each time the document whose size comes nearest, as long as that helps.
     """
     spark = docs.sparkSession
-    sizes = {tuple(json.loads(r[0])): int(r[1]) for r in docs.groupBy("members").agg(F.sum("size")).collect()}
+    found = docs.groupBy("members").agg(F.sum("size")).collect()
+    names = {tuple(json.loads(r[0])): r[0] for r in found}
+    sizes = {tuple(json.loads(r[0])): int(r[1]) for r in found}
     used = route(sizes, {s: round(q) for s, q in quotas(sizes).items()}, max_repeats)
-    rows = [
-        (json.dumps(p, ensure_ascii=False, separators=(",", ":")), *(divmod(used[p], n) if n else (1, 0)))
-        for p, n in sizes.items()
-    ]
+    rows = [(names[p], *(divmod(used[p], n) if n else (1, 0))) for p, n in sizes.items()]
     plan = small_table(spark, rows, "members string, passes long, rest long")
 
     piece = F.shiftright("draw", 64 - SLICE_BITS)
@@ -135,16 +140,15 @@ def plan_mix(docs: DataFrame, quotas: Callable[[dict], Mapping], max_repeats: in
         "reached", F.col("before") + F.sum("size").over(Window.partitionBy("members").orderBy("draw"))
     )
     fits = F.col("reached") <= F.col("rest")
-    first = F.shiftleft(F.shiftright("draw", 64 - SLICE_BITS), 64 - SLICE_BITS)
     cut = drawn.groupBy("members").agg(
-        F.coalesce(F.max(F.when(fits, F.col("draw"))), F.min(first) - 1).alias("cut"),
+        F.min(F.when(~fits, F.col("draw"))).alias("cut"),
         F.min(F.col("rest") - F.when(fits, F.col("reached")).otherwise(F.col("before"))).alias("gap"),
     )
     found = {r["members"]: r.asDict() | {"extra": []} for r in cut.collect()}
     while open_ := [(m, c["gap"], c["cut"], c["extra"]) for m, c in found.items() if c["gap"] > 0]:
         gaps = small_table(spark, open_, "members string, gap long, cut long, extra array<long>")
         missing = F.abs(F.col("size") - F.col("gap"))
-        others = docs.join(gaps, "members").where((F.col("draw") > F.col("cut")) & (missing < F.col("gap")))
+        others = docs.join(gaps, "members").where((F.col("draw") >= F.col("cut")) & (missing < F.col("gap")))
         others = others.where(~F.array_contains("extra", F.col("draw")))
         best = others.groupBy("members").agg(F.min(F.struct(missing.alias("off"), "draw", "size")).alias("best")).collect()
         for m in {m for m, *_ in open_} - {r["members"] for r in best}:
@@ -158,7 +162,7 @@ def plan_mix(docs: DataFrame, quotas: Callable[[dict], Mapping], max_repeats: in
 
 def copies() -> Column:
     """How often the mix takes a document, from its ``draw`` and its pattern's plan."""
-    once = F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)) | F.array_contains("extra", F.col("draw"))
+    once = F.coalesce(F.col("draw") < F.col("cut"), F.lit(False)) | F.array_contains("extra", F.col("draw"))
     return (F.col("passes") + once.cast("long")).cast("int")
 
 

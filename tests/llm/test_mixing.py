@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from authwatch.llm import mixing
+from authwatch.llm import jobs, mixing
 
 
 def test_targets_stop_at_the_limit_and_share_the_rest():
@@ -61,3 +61,26 @@ def test_documents_meet_the_quotas(spark):
     again = docs.join(mixing.plan_mix(docs, quotas), "members").withColumn("copies", mixing.copies())
     assert taken.select("doc_id", "copies").exceptAll(again.select("doc_id", "copies")).count() == 0
     assert mixing.plan_mix(docs.limit(0), lambda found: {}).collect() == []
+
+
+def mixed(spark, folder, docs):
+    """Per source: its target and the words that the mix takes of a made-up documents table."""
+    docs.write.parquet(f"{folder}/documents.parquet")
+    got = jobs.source_mix(spark, str(folder))
+    assert got.count() == docs.count() and got.where("taken > 3 * size").count() == 0
+    return {r["source"]: (r["target"], r["taken"]) for r in got.groupBy("source").agg(F.max("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+
+
+def test_one_source_of_many_documents_is_taken_once(spark, tmp_path):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), F.lit("web").alias("source"))
+    assert mixed(spark, tmp_path, docs) == {"web": (600_000, 600_000)}
+
+
+def test_full_sources_odd_names_and_repeated_rows(spark, tmp_path):
+    """The weights are 1, 2 and 3 for the sources by name; the third one is full at three times its size."""
+    sizes = {"a\x1b\"\\é": 1000, "b": 3500, "c": 200}
+    rows = [(s, i) for s, n in sizes.items() for i in range(n - 1500 * (s == "b"))] + [("b", -1)] * 1500
+    docs = spark.createDataFrame(rows, "source string, doc_id long").withColumn("text", F.lit("w " * 10))
+    got = mixed(spark, tmp_path, docs)
+    assert set(got) == set(sizes) and got["c"] == (6000, 6000)
+    assert all(taken == pytest.approx(target, abs=20) for target, taken in got.values())
