@@ -1,11 +1,11 @@
 """Exact deduplication over an extendible-hash index of texts.
 
-Equal texts collapse to one index entry, which compares whole texts, byte for
-byte, among those with the same hash. The entries lie in buckets named by the
-leading bits of the hash. A directory holds how many bits a bucket needs: it
-doubles until no bucket has more entries than fit, and each bucket stays as
-shallow as it can. The index is a folder of Parquet files, one sub-folder for
-each bucket, so that a lookup opens one bucket.
+Texts lie in buckets named by the leading bits of their hash. A directory holds how
+many bits a bucket needs: it doubles until no bucket has more entries than fit, and
+each bucket stays as shallow as it can. Within a bucket, texts with the same hash are
+compared byte for byte, and equal ones collapse to one entry, which names the row that
+stays. The index is a folder of Parquet files, one sub-folder for each bucket, so that a
+lookup opens one bucket.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.config import work_dir
+from authwatch.llm.storage import stored
 from authwatch.llm.words import text_of
 
 #: Entries that a bucket holds at most before it splits.
@@ -34,31 +35,30 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
 
     One row per distinct text: ``hash, text_sha256, keep_id`` (the largest id),
     ``group_size, bucket``. A null text counts as empty.
+
+    The directory comes first, from the hashes alone. Each text then goes to its
+    bucket, where texts with the same hash form a chain and are compared byte for byte.
+    Copies are counted before they are moved, so a text with very many fills no task.
     """
     text = text_of(F.col(text_col).cast("string"))
-    entries = (
-        docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-        .groupBy(F.xxhash64("text").alias("hash"), "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    flat = f"{path}/entries"
-    entries.write.parquet(flat)
-    entries = docs.sparkSession.read.schema(entries.schema).parquet(flat)
-    directory, depth = _directory(entries, bucket_rows)
-    placed = entries.withColumn("cell", _cell(depth)).join(directory, "cell").drop("cell")
-    placed.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/buckets")
-    return docs.sparkSession.read.schema(placed.schema).parquet(f"{path}/buckets")
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("hash", F.xxhash64("text"))
+    hashes = stored(rows.select("hash").distinct(), "text-hashes")
+    directory, depth = _directory(hashes, bucket_rows)
+    filed = rows.withColumn("cell", _cell(depth)).join(stored(directory, "directory"), "cell")
+    entries = filed.groupBy("bucket", "hash", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = entries.select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size", "bucket")
+    entries.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    return docs.sparkSession.read.schema(entries.schema).parquet(path)
 
 
-def _directory(entries: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
+def _directory(hashes: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
     """``(cell, bucket)`` for each used cell of the deepest level, and that level's depth.
 
     Two bits more than an even spread needs leave room for uneven ones.
     """
-    rows = entries.count()
+    rows = hashes.count()
     depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, rows / bucket_rows)))) + 2)
-    cells = entries.groupBy(_cell(depth).alias("cell")).agg(F.count("*").alias("rows"))
+    cells = hashes.groupBy(_cell(depth).alias("cell")).agg(F.count("*").alias("rows"))
     levels = cells.select("cell", "rows", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("bits"))
     levels = levels.withColumn("prefix", F.expr(f"shiftright(cell, {depth} - bits)"))
     fits = levels.groupBy("bits", "prefix").agg(F.sum("rows").alias("all_rows"))
