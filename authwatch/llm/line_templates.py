@@ -45,7 +45,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     first words are what stands before the fourth space.
     """
     total = F.length("text") - F.length(F.translate("text", " \n", "")) + 1
-    lines = docs.select("doc_id", "text_hash", total.alias("total"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # What stands beside an explode is computed again for each of its rows, so whole texts are counted before it.
+    lines = docs.withColumn("total", total)
+    lines = lines.select("doc_id", "text_hash", "total", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
     # ``total`` counts the whole text's words in the same way.
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
@@ -67,7 +69,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
     # Of equally common words those of one line win, so that two lines never make a template between them.
     common = (
-        lines.select("leaf", F.xxhash64("tokens").alias("variant"), F.posexplode("tokens").alias("at", "token"))
+        lines.withColumn("variant", F.xxhash64("tokens"))
+        .select("leaf", "variant", F.posexplode("tokens").alias("at", "token"))
         .groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.min("variant").alias("variant"))
         .groupBy("leaf", "at").agg(F.max(F.struct("n", "variant", "token"))["token"].alias("token"))
         .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "token")))["token"].alias("template"))
