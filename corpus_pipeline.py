@@ -40,13 +40,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; repetitions are rows of their own."""
-    members = mixing.members_key(F.array("source"))
-    draw = mixing.draw(0, F.col("doc_id"), F.col("text"))
-    sized = docs.select(members.alias("members"), draw.alias("draw"), word_count(text_of("text")).alias("size"))
-    plan = mixing.plan_mix(stored(sized, "sizes"), mixing.weigh_sources)
-    chosen = docs.withColumn("members", members).withColumn("draw", draw).join(plan, "members")
+    drawn = docs.select(
+        F.struct(*docs.columns).alias("row"), mixing.members_key(F.array("source")).alias("members"),
+        mixing.draw(0, F.col("doc_id"), F.col("text")).alias("draw"),
+    )
+    sized = drawn.select("members", "draw", word_count(text_of("row.text")).alias("size"))
+    chosen = drawn.join(mixing.plan_mix(stored(sized, "sizes"), mixing.weigh_sources), "members")
     chosen = chosen.withColumn("copies", mixing.copies()).where("copies > 0")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
