@@ -12,18 +12,22 @@ Each address is *absent*, *counting* or *blocked*:
   an overdue counter logs 'Reset Counter' and an overdue block 'Unblock',
   stamped at the deadline; the address becomes absent.
 * An unblock request, or an allowlist entry taking effect, moves a blocked
-  address's deadline to that time.
+  address's deadline to that time. A request by user name does so only for an
+  address whose current episode used that name.
+
+A replay may carry on from a stored client state and log (``carried_inputs``).
 
 Inputs are ordered per address by ``ts``, then allowlist activations,
 failures and requests, then ``seq``.
 
-Execution: the narrow input (address, microsecond time, kind, seq, risk flag)
-is hash-partitioned by address and sorted within partitions, and a
-``mapInArrow`` fold walks each partition once. State is carried across Arrow
-batches and holds one address at a time, so memory does not grow with an
-address's history; the sort spills. While an address is blocked, the fold
-jumps over failures with a binary search instead of visiting them, so a
-flooding address costs about ``threshold`` Python steps per block. Only
+Execution: the narrow inputs (microsecond time, kind, seq, risk flag) are first
+packed and sorted by address and minute, which spreads a flooding address over
+many tasks. The packs, one row per active minute, are then hash-partitioned by
+address and sorted, and a ``mapInArrow`` fold walks each partition once. State is
+carried across Arrow batches and holds one address at a time, so memory does not
+grow with an address's history; the sort spills. While an address is blocked, the
+fold jumps over whole packs with a binary search instead of visiting their failures,
+so a flooding address costs about ``threshold`` Python steps per block. Only
 decisions and final states leave Python; the bulk 'Login Failure' rows are a
 projection of the failures, and log numbering is a bucketed ranking
 (``number_audit_rows``) that spreads a hot address over many tasks.
@@ -49,12 +53,17 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 ALWAYS_US = -(2**62)
 
+NEVER_US = 2**62
+
 # Input kinds, in their order at equal time.
-ACTIVATE, FAILURE, RELEASE = 0, 1, 2
+PAST_BLOCK, HELD, ACTIVATE, FAILURE, RELEASE = -2, -1, 0, 1, 2
 # Ordering class of expiry rows: after every input with the same time.
 EXPIRY_CLASS = 3
 
-STREAM_SCHEMA = "ip string, t long, kind int, seq long, risky boolean"
+# ``until`` is the deadline of a stored client, and for a request by user name the last
+# time that the address used the name; NULL if there is no such limit. A stored client has its
+# failures in ``seq`` and whether it is blocked in ``risky``.
+STREAM_SCHEMA = "ip string, t long, kind int, seq long, risky boolean, until long"
 
 FOLD_FIELDS = [
     ("scenario", pa.int32()),
@@ -101,13 +110,14 @@ class _Params:
 
 
 class _Client:
-    __slots__ = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline", "blocks")
+    __slots__ = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline", "blocks", "undated")
 
     def __init__(self):
         self.mode = 0  # 0 absent, 1 counting, 2 blocked
         self.count = 0
         self.ep_t = self.ep_seq = self.last_t = self.reset_at = self.deadline = None
         self.blocks: list[int] = []
+        self.undated = 0  # stored blocks without a time, which never fall out of the retention
 
 
 class _Out:
@@ -141,7 +151,7 @@ class _Out:
 
 
 def _expire(out: _Out, sc: int, ip: str, c: _Client, t: int) -> None:
-    if c.mode == 1 and c.reset_at < t:
+    if c.mode == 1 and c.reset_at is not None and c.reset_at < t:
         out.decision(sc, ip, RESET_COUNTER, c.reset_at, c.count, EXPIRY_CLASS, 0, 0)
         c.mode = 0
     elif c.mode == 2 and c.deadline is not None and c.deadline < t:
@@ -171,22 +181,30 @@ def _fail(out, sc, ip, c: _Client, p: _Params, t, seq, dup, risky, allowed) -> N
             drop += 1
         if drop:
             del blocks[:drop]
-    c.deadline = None if p.block_us is None else t + p.block_us + len(blocks) * p.penalty_us
+    c.deadline = None if p.block_us is None else t + p.block_us + (len(blocks) + c.undated) * p.penalty_us
     blocks.append(t)
     c.mode, c.reset_at = 2, None
     out.decision(sc, ip, BLOCKED, t, c.count, FAILURE, seq, 2 * dup + 1)
 
 
-def _release(out, sc, ip, c: _Client, t) -> None:
+def _release(out, sc, ip, c: _Client, t, used=NEVER_US) -> None:
+    """Release a blocked client, if its episode began no later than ``used``."""
     _expire(out, sc, ip, c, t)
-    if c.mode == 2:
+    if c.mode == 2 and c.ep_t <= used:
         c.deadline = t if c.deadline is None else min(c.deadline, t)
 
 
+def _hold(c: _Client, t, failures, blocked, until) -> None:
+    """Carry on a stored client: blocked or counting until a deadline, if it has one."""
+    until = None if until == NEVER_US else until
+    c.mode, c.count, c.ep_t, c.ep_seq = 2 if blocked else 1, failures, t, 0
+    c.deadline, c.reset_at = (until, None) if blocked else (None, until)
+
+
 def fold_batches(
     batches: Iterator[pa.RecordBatch], params: Sequence[_Params], as_of: int
 ) -> Iterator[pa.RecordBatch]:
-    """Walk one partition sorted by (ip, t, kind, seq); yield decisions and states."""
+    """Walk one partition of packs sorted by (ip, minute); yield decisions and states."""
     out = _Out()
     ip_cur = None
     clients: list[_Client] = []
@@ -201,42 +219,42 @@ def fold_batches(
                 out.state(sc, ip_cur, c)
 
     for batch in batches:
-        n = batch.num_rows
-        if n == 0:
+        if batch.num_rows == 0:
             continue
+        packs = batch.column("inputs")
+        inputs = packs.flatten()
+        ts, kinds, seqs, until = (
+            inputs.field(name).fill_null(NEVER_US if name == "until" else 0).to_numpy(zero_copy_only=False)
+            for name in ("t", "kind", "seq", "until")
+        )
+        risky = inputs.field("risky").fill_null(False)
         ips = batch.column("ip").to_pylist()
-        t_np = batch.column("t").to_numpy()
-        ts = t_np.tolist()
-        kinds = batch.column("kind").to_pylist()
-        seqs = batch.column("seq").to_pylist()
-        risky = batch.column("risky").to_pylist()
-        ip_np = np.asarray(ips, dtype=object)
-        seg_starts = np.flatnonzero(ip_np[1:] != ip_np[:-1]) + 1
-        seg_ends = np.append(seg_starts, n)
-        other = np.flatnonzero(np.asarray(kinds) != FAILURE)
+        ends = np.cumsum(packs.value_lengths().to_numpy())
+        last = [k for k in range(len(ips)) if k + 1 == len(ips) or ips[k + 1] != ips[k]]
+        other = np.flatnonzero(kinds != FAILURE)
         i = 0
-        for seg_end in seg_ends.tolist():
-            ip = ips[i]
+        for k in last:
+            ip, seg_end = ips[k], int(ends[k])
             if ip != ip_cur:
                 if ip_cur is not None:
                     finish()
                 ip_cur, clients, allowed, prev_key, dup = ip, [_Client() for _ in params], False, None, 0
             while i < seg_end:
-                t, kind = ts[i], kinds[i]
+                t, kind, seq = int(ts[i]), int(kinds[i]), int(seqs[i])
                 if kind == FAILURE:
                     if all(c.mode == 2 for c in clients):
                         limit = min((c.deadline for c in clients if c.deadline is not None), default=None)
                         j = seg_end
-                        k = int(np.searchsorted(other, i))
-                        if k < len(other):
-                            j = min(j, int(other[k]))
+                        n = int(np.searchsorted(other, i))
+                        if n < len(other):
+                            j = min(j, int(other[n]))
                         if limit is not None:
-                            j = min(j, i + int(np.searchsorted(t_np[i:seg_end], limit, side="right")))
+                            j = min(j, i + int(np.searchsorted(ts[i:seg_end], limit, side="right")))
                         if j - i > 1:
                             for c in clients:
                                 c.count += j - i
-                                c.last_t = ts[j - 1]
-                            key = (ts[j - 1], seqs[j - 1])
+                                c.last_t = int(ts[j - 1])
+                            key = (int(ts[j - 1]), int(seqs[j - 1]))
                             run = 1
                             while j - 1 - run >= i and (ts[j - 1 - run], seqs[j - 1 - run]) == key:
                                 run += 1
@@ -244,15 +262,24 @@ def fold_batches(
                             prev_key = key
                             i = j
                             continue
-                    key = (t, seqs[i])
+                    key = (t, seq)
                     dup = dup + 1 if key == prev_key else 0
                     prev_key = key
                     for sc, c in enumerate(clients):
-                        _fail(out, sc, ip, c, params[sc], t, seqs[i], dup, risky[i], allowed)
+                        _fail(out, sc, ip, c, params[sc], t, seq, dup, risky[i].as_py(), allowed)
+                elif kind == PAST_BLOCK:
+                    for c in clients:
+                        if t == ALWAYS_US:
+                            c.undated += 1
+                        else:
+                            c.blocks.append(t)
+                elif kind == HELD:
+                    for c in clients:
+                        _hold(c, t, seq, risky[i].as_py(), int(until[i]))
                 else:
                     prev_key = None
                     for sc, c in enumerate(clients):
-                        _release(out, sc, ip, c, t)
+                        _release(out, sc, ip, c, t, int(until[i]))
                     if kind == ACTIVATE:
                         allowed = True
                 i += 1
@@ -262,6 +289,12 @@ def fold_batches(
     yield out.flush()
 
 
+def packed(stream: DataFrame) -> DataFrame:
+    """One row per address and active minute, with the minute's inputs in order."""
+    inputs = F.array_sort(F.collect_list(F.struct("t", "kind", "seq", "risky", "until")))
+    return stream.groupBy("ip", F.floor(F.col("t") / F.lit(MINUTE_US)).alias("minute")).agg(inputs.alias("inputs"))
+
+
 def fold(stream: DataFrame, policies: Sequence[Policy], as_of_us: int) -> DataFrame:
     """Run the state machine for each policy over ``stream`` (``STREAM_SCHEMA``)."""
     params = [_Params.of(p) for p in policies]
@@ -270,7 +303,7 @@ def fold(stream: DataFrame, policies: Sequence[Policy], as_of_us: int) -> DataFr
     def run(batches):
         return fold_batches(batches, params, as_of_us)
 
-    ordered = stream.repartition("ip").sortWithinPartitions("ip", "t", "kind", "seq")
+    ordered = packed(stream).repartition("ip").sortWithinPartitions("ip", "minute")
     return ordered.mapInArrow(run, FOLD_SCHEMA)
 
 
@@ -288,13 +321,14 @@ def replay_stream(
     coverage: DataFrame | None,
     as_of: str,
     risky: Column | None = None,
+    start: str | None = None,
 ) -> DataFrame:
-    """Narrow, time-ordered input of the fold.
+    """Narrow input of the fold.
 
     ``failures`` are accepted failures; ``requests`` are unblock requests
     (only those naming an address apply); ``coverage`` is the allowlist
     coverage per address (``always``, ``covered_from``). Inputs after
-    ``as_of`` are ignored.
+    ``as_of`` are ignored. What the allowlist covers at ``start`` takes effect then.
     """
     limit = lit_ts(as_of)
     rows = failures.filter(F.col("ts") <= limit).select(
@@ -303,6 +337,7 @@ def replay_stream(
         F.lit(FAILURE).alias("kind"),
         "seq",
         (risky if risky is not None else F.lit(False)).alias("risky"),
+        F.lit(None).cast("long").alias("until"),
     )
     if requests is not None:
         named = requests.filter(F.col("ip").isNotNull() & (norm_ip(F.col("ip")) != "") & (F.col("ts") <= limit))
@@ -313,22 +348,85 @@ def replay_stream(
                 F.lit(RELEASE).alias("kind"),
                 "seq",
                 F.lit(False).alias("risky"),
-            )
+            ),
+            allowMissingColumns=True,
         )
     if coverage is not None:
         active = coverage.filter(F.col("always") | (F.col("covered_from") <= limit))
+        since = F.when(F.col("always"), F.lit(ALWAYS_US)).otherwise(micros(F.col("covered_from")))
         rows = rows.unionByName(
             active.select(
                 "ip",
-                F.when(F.col("always"), F.lit(ALWAYS_US)).otherwise(micros(F.col("covered_from"))).alias("t"),
+                (since if start is None else F.greatest(since, F.lit(micros_of(start)))).alias("t"),
                 F.lit(ACTIVATE).alias("kind"),
                 F.lit(0).cast("long").alias("seq"),
                 F.lit(False).alias("risky"),
-            )
+            ),
+            allowMissingColumns=True,
         )
     return rows
 
 
+def carried_inputs(state: DataFrame, blocks: DataFrame, start: str) -> DataFrame:
+    """Inputs that let a replay carry on from a client state and the blocks logged before ``start``.
+
+    Clients that are blocked or have a rule count as blocked until ``unblock_at``, others as
+    counting until ``reset_at``. Of clients whose addresses agree but for case and white
+    space, the smallest text counts. ``blocks`` has the ``ip`` and ``ts`` of 'Blocked' rows.
+    """
+    blocked = F.coalesce(F.col("blocked"), F.lit(False)) | F.col("rule_name").isNotNull()
+    held = state.select(
+        norm_ip(F.col("ip")).alias("key"),
+        F.struct(
+            "ip", F.coalesce("failures", F.lit(0)).cast("long").alias("seq"), blocked.alias("risky"),
+            F.when(blocked, micros(F.col("unblock_at"))).otherwise(micros(F.col("reset_at"))).alias("until"),
+        ).alias("client"),
+    )
+    held = held.groupBy("key").agg(F.min_by("client", "client.ip").alias("client"))
+    held = held.select(
+        F.col("key").alias("ip"), F.lit(micros_of(start)).alias("t"), F.lit(HELD).alias("kind"),
+        "client.seq", "client.risky", "client.until",
+    )
+    past = blocks.select(
+        norm_ip(F.col("ip")).alias("ip"), F.coalesce(micros(F.col("ts")), F.lit(ALWAYS_US)).alias("t"),
+        F.lit(PAST_BLOCK).alias("kind"), F.lit(0).cast("long").alias("seq"), F.lit(False).alias("risky"),
+        F.lit(None).cast("long").alias("until"),
+    )
+    return held.unionByName(past)
+
+
+def user_release_inputs(failures: DataFrame, requests: DataFrame, as_of: str) -> DataFrame:
+    """Requests by user name, routed to the addresses that used the name.
+
+    Each carries the last time that the address used the name. Until the name is used
+    again, only the first request counts: it releases the address, or finds an episode
+    that doesn't have the name. So there are no more routed requests than failures.
+    The next request is looked up within a day first, so that a popular name is
+    spread over the days.
+    """
+    limit = lit_ts(as_of)
+    name = norm_ip(F.col("user_name"))
+    day = F.floor(F.col("t") / F.lit(DAY_US)).alias("day")
+    asked = requests.filter((F.col("ts") <= limit) & (name != "")).select(
+        name.alias("name"), micros(F.col("ts")).alias("t"), "seq"
+    )
+    asked = asked.groupBy("name", "t").agg(F.min("seq").alias("seq")).select("*", day)
+    used = failures.filter((F.col("ts") <= limit) & (name != "")).select(name.alias("name"), micros(F.col("ts")).alias("t"), "ip")
+    used = used.join(asked.select("name").distinct(), "name", "left_semi").select("*", day)
+    following = Window.partitionBy("name", "day").orderBy(F.desc("t"), F.col("request").isNull())
+    both = used.unionByName(asked.select("name", "t", "day", F.struct("t", "seq").alias("request")), allowMissingColumns=True)
+    both = both.withColumn("next", F.min("request").over(following.rowsBetween(Window.unboundedPreceding, 0)))
+    # The first request of each later day, for names that were not asked for again on the same one.
+    days = asked.groupBy("name", "day").agg(F.min(F.struct("t", "seq")).alias("first"))
+    days = used.select("name", "day").distinct().join(days, ["name", "day"], "full")
+    later = Window.partitionBy("name").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("name", "day", F.min("first").over(later).alias("later"))
+    routed = both.filter(F.col("request").isNull()).join(days, ["name", "day"])
+    routed = routed.withColumn("next", F.coalesce("next", "later")).filter(F.col("next").isNotNull())
+    routed = routed.groupBy("ip", "name", "next").agg(F.max("t").alias("until"))
+    return routed.select("ip", "next.t", F.lit(RELEASE).alias("kind"), "next.seq", F.lit(False).alias("risky"), "until")
+
+
 def describe(action: Column, ip: Column, n: Column) -> Column:
     """Audit text of a decision."""
     return (
@@ -413,7 +511,8 @@ def number_audit_rows(rows: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
 class Replay:
     """Result of replaying a history: audit log, state, details, rule feed.
 
-    ``failures`` are the accepted failures; the fold output is kept as one
+    ``failures`` are the accepted failures; ``more`` are further inputs
+    (``carried_inputs``, ``user_release_inputs``). The fold output is kept as one
     DataFrame and projected into each result. Callers that use several results
     replace ``folded`` by a stored copy, so that the fold runs once.
     """
@@ -426,13 +525,16 @@ class Replay:
         policy: Policy,
         as_of: str,
         risky: Column | None = None,
+        start: str | None = None,
+        more: DataFrame | None = None,
     ):
         self.failures = failures
         self.policy = policy
         self.as_of = as_of
         as_of_us = micros_of(as_of)
         self.as_of_us = as_of_us
-        self.folded = fold(replay_stream(failures, requests, coverage, as_of, risky), [policy], as_of_us)
+        inputs = replay_stream(failures, requests, coverage, as_of, risky, start)
+        self.folded = fold(inputs if more is None else inputs.unionByName(more), [policy], as_of_us)
 
     @property
     def decisions(self) -> DataFrame:

@@ -10,18 +10,25 @@ from authwatch.functions.ip import ipv4_number, ipv4_text
 from authwatch.functions.time import lit_ts
 from authwatch.operators.audit import with_log_date
 from authwatch.operators.policy import Policy, with_risk
-from authwatch.operators.replay import Replay, decision_rows, replay_scenarios
+from authwatch.operators.replay import Replay, decision_rows, replay_scenarios, user_release_inputs
 from authwatch.plans.common import DEFAULT_AS_OF, accepted_failures, failure_coverage, policy_of, tables, written
 
 
-def replay_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, accounts: bool = False) -> Replay:
+def replay_of(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, accounts: bool = False, users: bool = False,
+    keep: tuple[str, ...] = ("user_name", "message"),
+) -> Replay:
     """Replay accepted failures and address unblock requests up to ``as_of``.
 
     The failures and the decisions are written to the checkpoint folder once, so
-    that no result parses the feed or runs the state machine again.
+    that no result parses the feed or runs the state machine again. Of the failures,
+    only address, time, ``seq`` and the columns in ``keep`` are written. ``accounts``
+    lets risky accounts block at once, ``users`` applies requests by user name too.
     """
     t = tables(spark, tables_dir)
-    failures = written(accepted_failures(t), work_dir(spark, "failures"))
+    columns = {"ip", "ts", "seq", *keep} | ({"event_code", "user_name"} if accounts else {"user_name"} if users else set())
+    failures = accepted_failures(t)
+    failures = written(failures.select([c for c in failures.columns if c in columns]), work_dir(spark, "failures"))
     risky = None
     if accounts:
         failures = with_risk(failures, t["accounts"])
@@ -33,6 +40,7 @@ def replay_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
         policy_of(t),
         as_of,
         risky=risky,
+        more=user_release_inputs(failures, t["unblock_requests"], as_of) if users else None,
     )
     replay.folded = written(replay.folded, work_dir(spark, "decisions"))
     return replay
@@ -57,12 +65,17 @@ def block_decision_replay(
 
 def account_threshold_replay(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Replay where packet errors and risky accounts block after one failure."""
-    return replay_of(spark, tables_dir, as_of, accounts=True).audit_log()
+    return replay_of(spark, tables_dir, as_of, accounts=True, keep=("message",)).audit_log()
+
+
+def blocked_user_release_replay(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Replay where a request by user name releases the addresses whose current episode used the name."""
+    return replay_of(spark, tables_dir, as_of, users=True, keep=("message",)).audit_log()
 
 
 def replay_client_state(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Client state (counting or blocked) at ``as_of`` after the replay."""
-    return replay_of(spark, tables_dir, as_of).client_state
+    return replay_of(spark, tables_dir, as_of, keep=()).client_state
 
 
 def replay_failure_details(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -72,7 +85,7 @@ def replay_failure_details(spark: SparkSession, tables_dir: str, as_of: str = DE
 
 def firewall_rule_feed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rules to add for each replayed block and to remove for each unblock."""
-    return replay_of(spark, tables_dir, as_of).rule_feed
+    return replay_of(spark, tables_dir, as_of, keep=()).rule_feed
 
 
 def block_durations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -82,7 +95,7 @@ def block_durations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     pairs with the n-th 'Unblock' row: both are numbered per address and
     equi-joined, which avoids a per-address window over the whole log.
     """
-    decisions = replay_of(spark, tables_dir, as_of).decisions.filter(F.col("action").isin(BLOCKED, UNBLOCK))
+    decisions = replay_of(spark, tables_dir, as_of, keep=()).decisions.filter(F.col("action").isin(BLOCKED, UNBLOCK))
     from pyspark.sql import Window
 
     numbered = decisions.withColumn(
@@ -105,7 +118,7 @@ def block_durations(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
 
 def subnet_block_rollup(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Replayed blocks of IPv4 clients grouped by /24 network."""
-    blocks = replay_of(spark, tables_dir, as_of).decisions.filter(F.col("action") == BLOCKED)
+    blocks = replay_of(spark, tables_dir, as_of, keep=()).decisions.filter(F.col("action") == BLOCKED)
     keyed = blocks.withColumn("_num", ipv4_number(F.col("ip"))).filter(F.col("_num").isNotNull())
     network = F.concat(ipv4_text(F.shiftright(F.col("_num"), 8) * 256), F.lit("/24"))
     return keyed.groupBy(network.alias("network")).agg(
@@ -130,7 +143,7 @@ def policy_what_if(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     once and the fold carries one state per scenario.
     """
     t = tables(spark, tables_dir)
-    failures = written(accepted_failures(t), work_dir(spark, "failures"))
+    failures = written(accepted_failures(t).select("ip", "ts", "seq"), work_dir(spark, "failures"))
     scenarios = _scenarios(policy_of(t))
     folded = replay_scenarios(
         failures, t["unblock_requests"], failure_coverage(t, failures), [s[3] for s in scenarios], as_of
@@ -171,7 +184,7 @@ def country_block_report(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     from authwatch.plans.geo import country_totals
 
     t = tables(spark, tables_dir)
-    replay = replay_of(spark, tables_dir, as_of)
+    replay = replay_of(spark, tables_dir, as_of, keep=())
     per_client = au.stat_counts(replay.decisions.unionByName(_failure_actions(replay), allowMissingColumns=True))
     return country_totals(per_client, geo.dimension(t["geo_responses"]))
 
@@ -190,7 +203,7 @@ def blocked_locations_report(spark: SparkSession, tables_dir: str, as_of: str =
     from authwatch.plans.geo import locations
 
     t = tables(spark, tables_dir)
-    state = replay_of(spark, tables_dir, as_of).client_state
+    state = replay_of(spark, tables_dir, as_of, keep=()).client_state
     return locations(state, geo.dimension(t["geo_responses"]))
 
 
@@ -199,7 +212,7 @@ def current_blocks_by_country(spark: SparkSession, tables_dir: str, as_of: str =
     from authwatch.operators import geo
 
     t = tables(spark, tables_dir)
-    state = replay_of(spark, tables_dir, as_of).client_state
+    state = replay_of(spark, tables_dir, as_of, keep=()).client_state
     joined = state.join(geo.dimension(t["geo_responses"]).select("ip", "country_name"), "ip", "left")
     out = joined.groupBy("country_name").agg(
         F.count(F.when(F.col("blocked"), 1)).alias("blocked"),
@@ -213,7 +226,7 @@ def repeat_offenders(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     """Clients blocked at least twice in the retained history plus the replayed period."""
     t = tables(spark, tables_dir)
     policy = policy_of(t)
-    replayed = replay_of(spark, tables_dir, as_of).decisions.filter(F.col("action") == BLOCKED).select("ip", "ts")
+    replayed = replay_of(spark, tables_dir, as_of, keep=()).decisions.filter(F.col("action") == BLOCKED).select("ip", "ts")
     stored = t["audit_history"].filter(F.col("action") == BLOCKED).select("ip", "ts")
     blocks = stored.unionByName(replayed)
     if policy.retention_days is not None:
@@ -247,7 +260,7 @@ def refresh_client_stats(
     t = tables(spark, tables_dir)
     policy = policy_of(t)
     history = t["audit_history"]
-    replay = replay_of(spark, tables_dir, as_of)
+    replay = replay_of(spark, tables_dir, as_of, keep=())
     added = replay.decisions.select("ip", "ts", "action").unionByName(_failure_actions(replay))
     if policy.retention_days is None:
         purged = history.limit(0)
