@@ -48,11 +48,13 @@ def failure_episodes(failures: DataFrame, reset_minutes: Column) -> DataFrame:
         "_start", F.when(prev.isNull() | ((F.col("_t") - prev) > F.col("_reset_us")), 1).otherwise(0)
     )
 
-    # Episode starts per chunk, and the position of the last start in each chunk.
-    rows = rows.withColumn("_starts_in", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    # Episode starts per chunk, and the position of the last start in each chunk. Copies of a failure
+    # keep the places that they got above; time and seq alone could order them otherwise here.
+    until = Window.partitionBy("ip", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_starts_in", F.sum("_start").over(until))
     rows = rows.withColumn(
         "_last_start_pos",
-        F.max(F.when(F.col("_start") == 1, F.col("_pos"))).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+        F.max(F.when(F.col("_start") == 1, F.col("_pos"))).over(until),
     )
     starts = rows.groupBy("ip", "_chunk").agg(
         F.sum("_start").alias("_s"),

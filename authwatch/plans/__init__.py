@@ -1,4 +1,4 @@
 """Jobs over a folder of input tables: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
-Jobs that persist results (``*_job`` functions) also take an output folder.
+Jobs that write results also take an output folder.
 """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authwatch.config import work_dir
 from authwatch.operators import allowlist as al
 from authwatch.plans import sql_parts as _q
-from authwatch.plans.common import accepted_failures, failure_coverage, tables
+from authwatch.plans.common import accepted_failures, failure_coverage, tables, written
 
 
 def address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,25 +30,24 @@ def allowlist_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.expand_ranges(t["allowlist"], t["cidr_requests"])
 
 
-def allowlist_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables(spark, tables_dir)
-    return al.build_ranges(t["cidr_requests"], t["interfaces"])
-
+def allowlist_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The range table, from range requests and the fleet's subnets.
 
-def allowlist_build_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the range table and the rejected inputs with their reasons."""
+    Writes it to ``ranges`` in ``out_dir`` (by default a new folder), and the inputs that give
+    no range to ``rejected``, each with the reason.
+    """
     t = tables(spark, tables_dir)
-    out = out_dir.rstrip("/")
-    paths = {"ranges": f"{out}/allowlist_ranges", "rejected": f"{out}/allowlist_rejected"}
-    al.build_ranges(t["cidr_requests"], t["interfaces"]).write.mode("overwrite").parquet(paths["ranges"])
-    al.rejected_build_inputs(t["cidr_requests"], t["interfaces"]).write.mode("overwrite").parquet(paths["rejected"])
-    return paths
+    out = out_dir or work_dir(spark, "allowlist")
+    written(al.rejected_build_inputs(t["cidr_requests"], t["interfaces"]), f"{out}/rejected")
+    return written(al.build_ranges(t["cidr_requests"], t["interfaces"]), f"{out}/ranges")
 
 
 def allowlist_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each failing address, whether and from when the allowlist covers it."""
     t = tables(spark, tables_dir)
-    return failure_coverage(t, accepted_failures(t))
+    # Exact entries and ranges are matched apart; the feed is parsed once for both.
+    addresses = written(accepted_failures(t).select("ip").distinct(), work_dir(spark, "addresses"))
+    return failure_coverage(t, addresses)
 
 
 def allowlist_range_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

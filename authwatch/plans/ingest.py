@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from authwatch.config import work_dir
 from authwatch.operators import filters as flt
 from authwatch.operators.normalize import hardened_address, legacy_address, parse_events
 from authwatch.operators.policy import attach_policy as _attach_policy
@@ -12,7 +13,7 @@ from authwatch.operators.policy import with_reset_time as _with_reset_time
 from authwatch.operators.policy import with_threshold as _with_threshold
 from authwatch.functions.time import utc_date
 from authwatch.plans import sql_parts as _q
-from authwatch.plans.common import accepted_failures, tables
+from authwatch.plans.common import accepted_failures, tables, written
 from authwatch.sources.tables import read_events as _read_events
 
 FAILURE_COLUMNS = ["seq", "ts", "event_code", "ip", "user_name", "message"]
@@ -42,14 +43,29 @@ def drop_excluded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flt.drop_excluded(parse_events(t["login_events"]), t["message_filters"])
 
 
-def login_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted failures with legacy parsing."""
-    return accepted_failures(tables(spark, tables_dir), "legacy")
+def login_event_ingest(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "legacy"
+) -> DataFrame:
+    """Accepted failures with legacy parsing.
 
+    Writes every raw row to ``events`` in ``out_dir`` (by default a new folder), in one pass:
+    accepted failures in the part ``outcome=accepted``, and rows that a guard drops, with
+    their payload and the first reason, in ``outcome=dropped``.
+    """
+    t = tables(spark, tables_dir)
+    tagged = flt.quarantine_reasons(t["login_events"], t["monitored_events"], t["message_filters"], mode)
+    dropped = F.col("reason").isNotNull()
+    tagged = tagged.select(
+        "seq", "ts", "event_code", *[F.when(~dropped, F.col(c)).alias(c) for c in ("ip", "user_name", "message")],
+        F.when(dropped, F.col("payload")).alias("payload"), "reason", F.when(dropped, "dropped").otherwise("accepted").alias("outcome"),
+    )
+    events = written(tagged, f"{out_dir or work_dir(spark, 'ingest')}/events", by="outcome")
+    return events.filter(F.col("outcome") == "accepted").select(FAILURE_COLUMNS)
 
-def login_event_ingest_hardened(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted failures with hardened parsing (whole messages, trailing client tag)."""
-    return accepted_failures(tables(spark, tables_dir), "hardened")
+
+def login_event_ingest_hardened(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted failures with hardened parsing (whole messages, trailing client tag); writes the same table."""
+    return login_event_ingest(spark, tables_dir, out_dir, "hardened")
 
 
 def quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,35 +75,6 @@ def quarantined_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected
 
 
-def ingest_job(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "legacy") -> dict[str, str]:
-    """Write accepted failures and the quarantine (with reasons) as Parquet tables.
-
-    Both come from one scan of the raw feed. Accepted failures are written
-    partitioned by day so later jobs can prune by time.
-    """
-    t = tables(spark, tables_dir)
-    tagged = flt.quarantine_reasons(t["login_events"], t["monitored_events"], t["message_filters"], mode)
-    tagged = tagged.withColumn("day", utc_date(F.col("ts")))
-    out = out_dir.rstrip("/")
-    paths = {"failures": f"{out}/failures", "quarantine": f"{out}/quarantine"}
-    (
-        tagged.filter(F.col("reason").isNull())
-        .select(*FAILURE_COLUMNS, "day")
-        .repartition("day")
-        .sortWithinPartitions("ip", "ts")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(paths["failures"])
-    )
-    (
-        tagged.filter(F.col("reason").isNotNull())
-        .select("seq", "ts", "event_code", "payload", "reason")
-        .write.mode("overwrite")
-        .parquet(paths["quarantine"])
-    )
-    return paths
-
-
 def redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequence numbers delivered more than once, with their copy count."""
     raw = tables(spark, tables_dir)["login_events"]

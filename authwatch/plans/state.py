@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authwatch.config import BLOCKED, work_dir
+from authwatch.config import BLOCKED, RULE_GROUP, work_dir
 from authwatch.functions.text import norm_ip, utrim
 from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
@@ -128,53 +128,37 @@ def sweep_expired(
     return written(removals, f"{out}/removals")
 
 
-def _all_releases(t, start: str, as_of: str) -> DataFrame:
-    until = lit_ts(as_of)
-    return (
-        st.allowlist_releases(_client_coverage(t), lit_ts(start), until)
-        .unionByName(st.address_releases(t["unblock_requests"], until))
-        .unionByName(st.user_releases(t["unblock_requests"], accepted_failures(t), lit_ts(start), until))
-    )
-
-
 def expiry_sweep(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_STATE_AT, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_STATE_AT, as_of: str = DEFAULT_AS_OF,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Releases (allowlist, address, user; earliest wins), then the sweep at ``as_of``."""
-    t = tables(spark, tables_dir)
-    released = st.release(t["client_status"], _all_releases(t, start, as_of))
-    remaining, _ = st.sweep(released, lit_ts(as_of))
-    return remaining
-
-
-def expiry_sweep_job(
-    spark: SparkSession, tables_dir: str, out_dir: str, start: str = DEFAULT_STATE_AT, as_of: str = DEFAULT_AS_OF
-) -> dict[str, str]:
-    """The periodic release job with all of its outputs.
+    """The client state after releases (allowlist, address, user; earliest wins) and the sweep at ``as_of``.
 
-    Writes the new state snapshot, the removal audit rows, the failure
-    details of remaining clients, the retained audit history and one rule
-    removal per deleted client with a rule. The released state is
-    checkpointed once, so every output is derived from the same snapshot.
+    Writes to ``out_dir`` (by default a new folder): ``removals``, the audit rows of removed
+    clients; ``rule_removals`` for those with a rule; ``failure_details`` of the others;
+    ``audit_log``, the retained history by day; and ``client_state``, last.
     """
     t = tables(spark, tables_dir)
-    at = lit_ts(as_of)
-    released = st.release(t["client_status"], _all_releases(t, start, as_of)).checkpoint(eager=True)
-    remaining, removals = st.sweep(released, at)
-    out = out_dir.rstrip("/")
-    paths = {name: f"{out}/{name}" for name in ("client_state", "removals", "failure_details", "audit_log", "rule_removals")}
-    remaining.write.mode("overwrite").parquet(paths["client_state"])
-    removals.write.mode("overwrite").parquet(paths["removals"])
-    details = accepted_failures(t).join(
-        remaining.select(norm_ip(F.col("ip")).alias("ip")).distinct(), "ip", "left_semi"
+    out, until = out_dir or work_dir(spark, "expiry-sweep"), lit_ts(as_of)
+    failures = accepted_failures(t).select("ip", "seq", "ts", "user_name", "message")
+    failures = written(failures, work_dir(spark, "failures"))
+    releases = (
+        st.allowlist_releases(_client_coverage(t), lit_ts(start), until)
+        .unionByName(st.address_releases(t["unblock_requests"], until))
+        .unionByName(st.user_releases(t["unblock_requests"], failures, lit_ts(start), until))
+    )
+    released = written(st.release(t["client_status"], releases), work_dir(spark, "released"))
+    remaining, removals = st.sweep(released, until)
+    removals = written(removals, f"{out}/removals")
+    rules = removals.filter(F.col("rule_name").isNotNull()).select(
+        "ts", F.lit("remove").alias("op"), "ip", F.lit(RULE_GROUP).alias("rule_group"), "rule_name"
     )
-    details.select("ip", "seq", "ts", "user_name", "message").write.mode("overwrite").parquet(paths["failure_details"])
-    kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), at)
-    au.with_log_date(kept).write.mode("overwrite").partitionBy("log_date").parquet(paths["audit_log"])
-    removals.filter(F.col("rule_name").isNotNull()).select(
-        "ts", F.lit("remove").alias("op"), "ip", F.lit("failed-login block").alias("rule_group"), "rule_name"
-    ).write.mode("overwrite").parquet(paths["rule_removals"])
-    return paths
+    written(rules, f"{out}/rule_removals")
+    tracked = remaining.select(norm_ip(F.col("ip")).alias("ip")).distinct()
+    written(failures.join(tracked, "ip", "left_semi"), f"{out}/failure_details")
+    kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), until)
+    written(au.with_log_date(kept), f"{out}/audit_log", by="log_date")
+    return written(remaining, f"{out}/client_state")
 
 
 def prune_details(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
 from authwatch.operators import state as st
 from authwatch.operators.episodes import peak_hourly
-from authwatch.plans import audit, replay, state
+from authwatch.plans import allowlist, audit, geo, ingest, replay, state
 from authwatch.sources.tables import SchemaMismatch, read_table
 
 
@@ -96,3 +96,70 @@ def test_replay_writes_all_its_outputs(spark, data_root, scratch):
     assert read("rule_changes").count() == counts["Blocked"] + counts["Unblock"]
     assert read("client_state").where("blocked").count() == counts["Blocked"] - counts["Unblock"]
     assert read("failure_details").select("ip").distinct().count() == read("client_state").count()
+
+
+def test_ingest_keeps_accepted_and_dropped_rows_apart(spark, data_root, scratch):
+    accepted = ingest.login_event_ingest(spark, f"{data_root}/odd", f"{scratch}/out")
+    events = spark.read.parquet(f"{scratch}/out/events")
+    counts = {r["outcome"]: r["count"] for r in events.groupBy("outcome").count().collect()}
+    assert counts == {"accepted": accepted.count(), "dropped": ingest.quarantined_events(spark, f"{data_root}/odd").count()}
+    assert sum(counts.values()) == spark.read.parquet(f"{data_root}/odd/login_events.parquet").count()
+    assert events.where("(reason is null) != (outcome = 'accepted')").isEmpty()
+
+
+def test_allowlist_and_geo_jobs_write_what_they_reject(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    ranges = allowlist.allowlist_build(spark, folder, f"{scratch}/allow")
+    assert ranges.count() == spark.read.parquet(f"{scratch}/allow/ranges").count() > 0
+    assert spark.read.parquet(f"{scratch}/allow/rejected").where("reject_reason is null").isEmpty()
+    current = geo.geo_refresh(spark, folder, f"{scratch}/geo")
+    assert current.count() == spark.read.parquet(f"{scratch}/geo/geo").count() == current.select("ip").distinct().count()
+    unusable = spark.read.parquet(f"{scratch}/geo/unusable").agg(F.sum("responses")).first()[0]
+    assert unusable == geo.unusable_geo_responses(spark, folder).count() > 0
+
+
+def tables_with(spark, folder, **rows):
+    """Write made-up rows as tables; tables that aren't named are empty."""
+    for name, schema in {"login_events": schemas.LOGIN_EVENTS, **schemas.TABLES}.items():
+        spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_expiry_sweep_releases_then_expires(spark, scratch):
+    # Made-up clients at the end of February; the sweep runs on 1 March at noon.
+    client = lambda ip, unblock=None, reset=None, blocked=True: (ip, day(27), unblock, reset, 3, blocked, f"rule {ip}" if blocked else None)
+    march = lambda hour: dt.datetime(2026, 3, 1, hour)
+    folder = tables_with(
+        spark, scratch / "in",
+        client_status=[client("10.0.0.1", march(9)), client("10.0.0.2", march(13)), client("10.0.0.3"), client("10.0.0.4"), client("10.0.0.5"),
+                       client("10.0.0.6", reset=march(8), blocked=False), client("10.0.0.7", reset=march(20), blocked=False), client("10.0.0.8")],
+        unblock_requests=[(1, march(10), " 10.0.0.3 ", None), (2, march(11), None, "SA"), (3, march(15), "10.0.0.8", None)],
+        allowlist=[("10.0.0.5", None)],
+        monitored_events=[(18456, True)],
+        login_policy=[(5, "retention", 90)],
+        login_events=[(1, march(10), 18456, "sa, wrong, [CLIENT: 10.0.0.4]"), (2, march(10), 18456, "bob, wrong, [CLIENT: 10.0.0.8]")],
+        audit_history=[("10.0.0.1", 1, dt.datetime(2025, 11, 1), "Blocked", ""), ("10.0.0.1", 2, day(20), "Blocked", "")],
+    )
+    left = state.expiry_sweep(spark, folder, as_of="2026-03-01 12:00:00", out_dir=f"{scratch}/out")
+    assert sorted(r["ip"] for r in left.collect()) == ["10.0.0.2", "10.0.0.7", "10.0.0.8"]
+    read = lambda name: spark.read.parquet(f"{scratch}/out/{name}")
+    assert sorted(r["ip"][-1] for r in read("removals").collect()) == list("13456")
+    assert sorted(r["ip"][-1] for r in read("rule_removals").collect()) == list("1345")
+    assert [(r["ip"], r["user_name"]) for r in read("failure_details").collect()] == [("10.0.0.8", "bob")]
+    assert [r["log_seq"] for r in read("audit_log").collect()] == [2]
+    assert read("client_state").count() == 3
+
+
+def test_country_report_sums_blocks_and_failures(spark, scratch):
+    # Made-up feed: one address of Peru is blocked twice, one of Chad fails once, one has no location.
+    at = lambda d, minute: dt.datetime(2026, 3, d, 1, minute)
+    times = [("10.0.0.1", at(2, 1)), ("10.0.0.1", at(2, 2)), ("10.0.0.1", at(2, 3)), ("10.0.0.1", at(4, 1)), ("10.0.0.1", at(4, 2)),
+             ("10.0.0.1", at(4, 3)), ("10.0.0.2", at(2, 1)), ("10.0.0.3", at(2, 1))]
+    body = "<ip><results><result><countrycode>{0}</countrycode><countryname>{0}</countryname></result></results></ip>"
+    folder = tables_with(
+        spark, scratch / "in", monitored_events=[(18456, True)],
+        login_events=[(i, t, 18456, f"sa, wrong, [CLIENT: {ip}]") for i, (ip, t) in enumerate(times)],
+        geo_responses=[(1, at(1, 1), "10.0.0.1", body.format("Peru")), (2, at(1, 1), "10.0.0.2", body.format("Chad"))],
+    )
+    got = [tuple(r) for r in replay.country_block_report(spark, folder).collect()]
+    assert got == [("Peru", 2, 6), ("Chad", 0, 1)]
