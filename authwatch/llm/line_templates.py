@@ -25,6 +25,8 @@ MIN_DOCUMENTS = 5
 #: Words that a line has in all its documents together from which it recurs in fewer, two at least.
 RECURRING_WORDS = 100
 MIN_WORDS = 5
+#: Bits of the map that marks busy leaves.
+MAP_BITS = 1 << 27
 LEADING = 4
 #: Share of places in which an instance agrees with its template.
 SIMILARITY = 0.7
@@ -56,6 +58,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("n_words", spaces + 1).withColumn("leaf", F.xxhash64(spaces, leading))
 
 
+def _marked(lines: DataFrame, busy: DataFrame) -> DataFrame:
+    """The lines in ``busy`` leaves and few others, so that most lines need not move to be told apart.
+
+    The leaves set bits of a map of 16 MB at most. Where they are so many that they fill it, more
+    lines pass.
+    """
+    slot = F.pmod("leaf", F.lit(MAP_BITS))
+    bits = busy.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    bit = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = lines.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "part")
+    return found.where(F.call_function("shiftright", byte, bit % 8) % 2 == 1).drop("part", "bits")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``doc_id, text_hash, places``: the lines to drop, per document.
 
@@ -64,7 +82,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     lines = _lines(docs)
     busy = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.max("n_words").alias("n_words"))
     busy = busy.where(F.col("n") >= _needed(F.col("n_words"), min_documents)).select("leaf")
-    lines = lines.join(stored(busy, "leaves"), "leaf").withColumn("tokens", F.split("line", " ")).drop("line")
+    busy = stored(busy, "leaves")
+    lines = _marked(lines, busy).join(busy, "leaf").withColumn("tokens", F.split("line", " ")).drop("line")
     lines = stored(lines, "lines")
 
     # Of equally common words those of one line win, so that two lines never make a template between them.
