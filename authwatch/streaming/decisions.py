@@ -2,33 +2,33 @@
 
 Raw login records and unblock requests are read as streams and unioned; the
 watermark trails the largest event time seen by ``delay``. Rows are grouped
-by address into ``applyInPandasWithState`` with event-time timeouts:
+by address into a stateful processor (``transformWithStateInPandas``):
 
-* arriving inputs are buffered in the address's state and applied in
-  (ts, kind, seq) order once the watermark has passed them, so the decisions
-  do not depend on how the input is cut into batches;
-* deadlines (counter reset, block end) and allowlist activations set an
-  event-time timer, so a silent address is still released or reset;
+* arriving inputs are only appended to the address's list of pending ones;
+* a timer fires once the watermark has passed the first of them, or the next
+  deadline (counter reset, block end, allowlist activation). All that is due is then
+  applied in (ts, kind, seq) order, so decisions do not depend on how the input is cut
+  into batches, and a silent address is still released or reset;
 * every audit row gets its per-address ``log_seq`` from a counter kept in
   the state, which with the checkpoint makes a restart resume without
   loss or duplicates.
 
 The transition functions are the batch fold's, so the stream's final output
 equals the batch replay of the same inputs up to the as-of time. Rows whose
-time is already behind the watermark when they arrive are dropped and
-counted in the state (and by Spark as ``numRowsDroppedByWatermark``).
+time is already behind the watermark when they arrive are not applied but reported.
 """
 
 from __future__ import annotations
 
-import json
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from authwatch import schemas
 from authwatch.config import BLOCKED, IGNORED, LOGIN_FAILURE, RULE_GROUP, UNBLOCK, ship_code
@@ -40,6 +40,7 @@ from authwatch.operators.normalize import quarantine_reasons
 from authwatch.operators.policy import Policy
 from authwatch.operators.replay import (
     ACTIVATE,
+    ALWAYS_US,
     FAILURE,
     RELEASE,
     _Client,
@@ -52,7 +53,14 @@ from authwatch.operators.replay import (
 from authwatch.streaming.jobs import latest_snapshot, read_stream, write_batch
 
 OUTPUT_SCHEMA = "ip string, log_seq long, ts timestamp, action string, description string"
-STATE_SCHEMA = "blob string"
+CLIENT_FIELDS = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline")
+CLIENT_SCHEMA = (
+    "mode int, count long, ep_t long, ep_seq long, last_t long, reset_at long, deadline long, "
+    "allowed boolean, activate_at long, next long, prev_t long, prev_seq long, dup long, timer long"
+)
+LATE = "Late"  # marks a row that came behind the watermark
+PENDING_SCHEMA = "t long, kind int, seq long, message string"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def describe(action: str, ip: str, n: int | None, message: str | None) -> str | None:
@@ -69,11 +77,26 @@ def describe(action: str, ip: str, n: int | None, message: str | None) -> str |
     return f"Failure counter reset for client {ip}."
 
 
-def allowlist_config(allowlist: DataFrame, cidr_requests: DataFrame) -> tuple[list[str], list[tuple[int, int, int | None]]]:
-    """Exact entries and ranges as plain values: settings that operators type in."""
-    exact = allowlist.select(norm_ip(F.col("ip")).alias("ip")).distinct().collect()
-    ranges = al.allowlist_ranges(cidr_requests).select("lo", "hi", F.unix_micros("added_at").alias("at")).collect()
-    return [r["ip"] for r in exact], [(r["lo"], r["hi"], r["at"]) for r in ranges]
+def allowlist_config(allowlist: DataFrame, cidr_requests: DataFrame) -> tuple[set[str], list[tuple[int, int | None]]]:
+    """Exact entries, and where coverage by ranges changes: settings that operators type in.
+
+    The second part has sorted ``(number, since)``: from this address number on, up to the next one,
+    addresses are covered since then (``ALWAYS_US``: always; None: not at all).
+    """
+    exact = {r["ip"] for r in allowlist.select(norm_ip(F.col("ip")).alias("ip")).distinct().collect()}
+    since = F.coalesce(F.unix_micros("added_at"), F.lit(ALWAYS_US)).alias("since")
+    ranges = al.allowlist_ranges(cidr_requests).select("lo", "hi", since).collect()
+    edges = defaultdict(list)
+    for lo, hi, at in ranges:
+        edges[lo].append((at, 1))
+        edges[hi + 1].append((at, -1))
+    open_, borders = Counter(), []
+    for number in sorted(edges):
+        for at, step in edges[number]:
+            open_[at] += step
+        open_ = +open_
+        borders.append((number, min(open_, default=None)))
+    return exact, borders
 
 
 def decision_inputs(raw: DataFrame, requests: DataFrame, monitored: DataFrame, filters: DataFrame, delay: str) -> DataFrame:
@@ -100,120 +123,131 @@ def decision_inputs(raw: DataFrame, requests: DataFrame, monitored: DataFrame, f
     )
     return tagged.filter(keep).select(
         F.when(F.col("kind") == FAILURE, F.col("ip")).otherwise(F.col("_req_ip")).alias("ip"),
-        "ts",
+        # A plain number: Spark would drop late rows by the time column itself, unseen.
+        F.unix_micros("ts").alias("t"),
         "kind",
         "seq",
         F.coalesce(F.col("message"), F.lit("")).alias("message"),
     )
 
 
-def _state_fn(policy: Policy, as_of_us: int, exact: list[str], ranges: list[tuple[int, int, int | None]]):
-    params = _Params.of(policy)
-    exact_set = set(exact)
+class BlockDecisions(StatefulProcessor):
+    """The state machine of each address, driven by event-time timers."""
+
+    def __init__(self, policy: Policy, as_of_us: int, exact: set[str], borders: list[tuple[int, int | None]]):
+        self.params, self.as_of = _Params.of(policy), as_of_us
+        self.exact, self.numbers, self.since = exact, [n for n, _ in borders], [at for _, at in borders]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.client = handle.getValueState("client", CLIENT_SCHEMA)
+        self.blocks = handle.getListState("blocks", "t long")
+        self.pending = handle.getListState("pending", PENDING_SCHEMA)
 
-    def coverage(ip: str) -> tuple[bool, int | None]:
-        if ip in exact_set:
-            return True, None
+    def covered_since(self, ip: str) -> int | None:
+        """When the allowlist begins to cover an address; None if it never does."""
+        if ip in self.exact:
+            return ALWAYS_US
         parts = ip.split(".")
-        if len(parts) != 4 or not all(p.isdigit() and int(p) <= 255 for p in parts):
-            return False, None
-        num = (int(parts[0]) << 24) | (int(parts[1]) << 16) | (int(parts[2]) << 8) | int(parts[3])
-        always, start = False, None
-        for lo, hi, at in ranges:
-            if lo <= num <= hi:
-                if at is None:
-                    always = True
-                else:
-                    start = at if start is None else min(start, at)
-        return always, (None if always else start)
-
-    def load(ip: str, state) -> dict:
-        if state.exists:
-            return json.loads(state.get[0])
-        always, start = coverage(ip)
-        return {"client": None, "allowed": always, "activate_at": start, "buffer": [], "next": 1,
-                "prev": None, "dup": 0, "dropped": 0}
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ip = key[0]
-        st = load(ip, state)
-        wm = state.getCurrentWatermarkMs() * 1000
-        for pdf in pdfs:
-            for t, kind, seq, message in zip(
-                (pd.to_datetime(pdf["ts"], utc=True).astype("int64") // 1000).tolist(),
-                pdf["kind"].tolist(), pdf["seq"].tolist(), pdf["message"].tolist(),
-            ):
-                if t < wm:
-                    st["dropped"] += 1
-                elif t <= as_of_us:
-                    st["buffer"].append([t, int(kind), int(seq), message])
-        horizon = min(wm, as_of_us + 1)
+        if len(parts) != 4 or not all(p.isascii() and p.isdigit() and int(p) <= 255 for p in parts):
+            return None
+        number = (int(parts[0]) << 24) | (int(parts[1]) << 16) | (int(parts[2]) << 8) | int(parts[3])
+        at = bisect_right(self.numbers, number) - 1
+        return self.since[at] if at >= 0 else None
+
+    def load(self, ip: str) -> dict:
+        names = [f.split()[0] for f in CLIENT_SCHEMA.split(", ")]
+        if self.client.exists():
+            return dict(zip(names, self.client.get(), strict=True))
+        since = self.covered_since(ip)
+        new = dict.fromkeys(names) | {"mode": 0, "count": 0, "allowed": since == ALWAYS_US, "next": 1, "dup": 0}
+        return new | {"activate_at": None if since == ALWAYS_US else since}
+
+    def save(self, st: dict, due: list[int]) -> None:
+        """Store the client, with a timer for the first time at which something is due."""
+        first = min((t for t in due if t <= self.as_of), default=None)
+        timer = None if first is None else first // 1000 + 1
+        if timer != st["timer"]:
+            if st["timer"] is not None:
+                self.handle.deleteTimer(st["timer"])
+            if timer is not None:
+                self.handle.registerTimer(timer)
+        self.client.update(tuple((st | {"timer": timer}).values()))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        given, watermark = [], timerValues.getCurrentWatermarkInMs() * 1000
+        for pdf in rows:
+            given += zip(*(pdf[c].tolist() for c in ("t", "kind", "seq", "message")), strict=True)
+        new = [r for r in given if watermark <= r[0] <= self.as_of]
+        late = [r[0] for r in given if r[0] < watermark]
+        if new:
+            st = self.load(key[0])
+            self.pending.appendList(new)
+            due = [min(r[0] for r in new), *(t for t in (st["activate_at"],) if t is not None)]
+            self.save(st, due if st["timer"] is None else [*due, (st["timer"] - 1) * 1000])
+        if late:
+            yield pd.DataFrame({
+                "ip": key[0], "log_seq": pd.array([None] * len(late), "Int64"), "ts": pd.to_datetime(late, unit="us", utc=True),
+                "action": LATE, "description": None,
+            })
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        ip, watermark = key[0], timerValues.getCurrentWatermarkInMs() * 1000
+        st, horizon = self.load(ip), min(watermark, self.as_of + 1)
+        st["timer"] = None  # it has fired
+        pending = list(self.pending.get()) if self.pending.exists() else []
+        ready = [r for r in pending if r[0] < horizon]
+        if ready:
+            pending = [r for r in pending if r[0] >= horizon]
+            self.pending.put(pending) if pending else self.pending.clear()
         if st["activate_at"] is not None and st["activate_at"] < horizon:
-            st["buffer"].append([st["activate_at"], ACTIVATE, 0, None])
+            ready.append((st["activate_at"], ACTIVATE, 0, None))
             st["activate_at"] = None
-        st["buffer"].sort(key=lambda r: (r[0], r[1], r[2]))
-        ready = [r for r in st["buffer"] if r[0] < horizon]
-        st["buffer"] = [r for r in st["buffer"] if r[0] >= horizon]
+        ready.sort(key=lambda r: r[:3])
 
         c = _Client()
-        if st["client"] is not None:
-            for name, value in st["client"].items():
-                setattr(c, name, value)
-        out = _Out()
-        failures = []
+        for name in CLIENT_FIELDS:
+            setattr(c, name, st[name])
+        c.blocks = [t for (t,) in self.blocks.get()] if self.blocks.exists() else []
+        before, out, failures = c.blocks.copy(), _Out(), []
         for t, kind, seq, message in ready:
             if kind == FAILURE:
-                key_ = (t, seq)
-                st["dup"] = st["dup"] + 1 if st["prev"] == list(key_) else 0
-                st["prev"] = list(key_)
+                st["dup"] = st["dup"] + 1 if (st["prev_t"], st["prev_seq"]) == (t, seq) else 0
+                st["prev_t"], st["prev_seq"] = t, seq
                 failures.append((t, FAILURE, seq, 2 * st["dup"], LOGIN_FAILURE, None, message))
-                _fail(out, 0, ip, c, params, t, seq, st["dup"], False, st["allowed"])
+                _fail(out, 0, ip, c, self.params, t, seq, st["dup"], False, st["allowed"])
             else:
-                st["prev"] = None
+                st["prev_t"] = None
                 _release(out, 0, ip, c, t)
-                if kind == ACTIVATE:
-                    st["allowed"] = True
-        _expire(out, 0, ip, c, min(wm, as_of_us))
-        cols = out.cols
-        rows = failures + [
-            (cols["t"][i], cols["k_c"][i], cols["k_s"][i], cols["k_d"][i], cols["action"][i], cols["n"][i], None)
-            for i in range(len(cols["t"]))
-        ]
-        rows.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-        emitted = []
-        for t, _, _, _, action, n, message in rows:
-            emitted.append((ip, st["next"], t, action, describe(action, ip, n, message)))
-            st["next"] += 1
-        st["client"] = {name: getattr(c, name) for name in _Client.__slots__}
-
-        pending = [r[0] for r in st["buffer"]]
-        if st["activate_at"] is not None:
-            pending.append(st["activate_at"])
-        if c.mode == 1 and c.reset_at is not None:
-            pending.append(c.reset_at)
-        if c.mode == 2 and c.deadline is not None:
-            pending.append(c.deadline)
-        pending = [p for p in pending if p <= as_of_us]
-        state.update((json.dumps(st),))
-        if pending:
-            state.setTimeoutTimestamp(max(min(pending) // 1000, wm // 1000 + 1))
-        if emitted:
-            frame = pd.DataFrame(emitted, columns=["ip", "log_seq", "t", "action", "description"])
-            frame["ts"] = pd.to_datetime(frame["t"], unit="us", utc=True)
-            yield frame[["ip", "log_seq", "ts", "action", "description"]]
-
-    return step
+                st["allowed"] = st["allowed"] or kind == ACTIVATE
+        _expire(out, 0, ip, c, min(watermark, self.as_of))
+        if c.blocks != before:
+            self.blocks.put([(t,) for t in c.blocks])
+        st |= {name: getattr(c, name) for name in CLIENT_FIELDS}
+        rows = failures + [(*r, None) for r in zip(*(out.cols[n] for n in ("t", "k_c", "k_s", "k_d", "action", "n")), strict=True)]
+        rows.sort(key=lambda r: r[:4])
+        first = st["next"]
+        st["next"] += len(rows)
+        due = [r[0] for r in pending] + [t for t in (st["activate_at"], c.reset_at if c.mode == 1 else c.deadline if c.mode == 2 else None) if t is not None]
+        self.save(st, due)
+        if rows:
+            yield pd.DataFrame({
+                "ip": ip, "log_seq": range(first, st["next"]), "ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
+                "action": [r[4] for r in rows], "description": [describe(r[4], ip, r[5], r[6]) for r in rows],
+            })
+
+    def close(self) -> None:
+        pass
 
 
 def decisions(
-    inputs: DataFrame, policy: Policy, as_of: str, exact: list[str], ranges: list[tuple[int, int, int | None]]
+    inputs: DataFrame, policy: Policy, as_of: str, exact: set[str], borders: list[tuple[int, int | None]]
 ) -> DataFrame:
     """Audit rows of the state machine over a watermarked input stream."""
     ship_code()
-    fn = _state_fn(policy, micros_of(as_of), exact, ranges)
-    return inputs.groupBy("ip").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    inputs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    processor = BlockDecisions(policy, micros_of(as_of), exact, borders)
+    return inputs.groupBy("ip").transformWithStateInPandas(processor, OUTPUT_SCHEMA, "append", "eventTime")
 
 
 def start_decisions(
@@ -232,7 +266,7 @@ def start_decisions(
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Run the decision stream; write audit rows, rule changes and client statistics per batch.
+    """Run the decision stream; write audit rows, rule changes, late rows and client statistics per batch.
 
     ``client_stats`` gets a snapshot per micro-batch: the one before plus the
     batch's rows. A batch repeated after a restart adds nothing.
@@ -241,12 +275,14 @@ def start_decisions(
     raw = raw.filter(F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("event_code").isNotNull())
     requests = read_stream(spark, requests_dir, schemas.UNBLOCK_REQUESTS, files_per_batch)
     requests = requests.filter(F.col("ip").isNotNull())
-    exact, ranges = allowlist_config(allowlist, cidr_requests)
-    rows = decisions(decision_inputs(raw, requests, monitored, filters, delay), policy, as_of, exact, ranges)
+    exact, borders = allowlist_config(allowlist, cidr_requests)
+    rows = decisions(decision_inputs(raw, requests, monitored, filters, delay), policy, as_of, exact, borders)
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        emitted = batch.persist()
+        write_batch(emitted.filter(F.col("action") == LATE).select("ip", "ts"), f"{out}/late_rows", batch_id)
+        batch = emitted.filter(F.col("action") != LATE)
         write_batch(batch, f"{out}/audit", batch_id)
         rules = batch.filter(F.col("action").isin(BLOCKED, UNBLOCK)).select(
             "ts",
@@ -259,7 +295,7 @@ def start_decisions(
         before = latest_snapshot(batch.sparkSession, f"{out}/client_stats", batch_id)
         stats = au.stat_counts(batch) if before is None else au.refresh_stats(before, batch, batch.limit(0))
         write_batch(stats, f"{out}/client_stats", batch_id)
-        batch.unpersist()
+        emitted.unpersist()
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from authwatch import schemas
+from authwatch.functions.time import micros_of
 from authwatch.operators import geo
-from authwatch.streaming import jobs
+from authwatch.operators.policy import Policy
+from authwatch.operators.replay import ALWAYS_US
+from authwatch.streaming import decisions, jobs
 
 
 def response(seq: int, day: int, city: str) -> tuple:
@@ -30,3 +33,37 @@ def test_a_repeated_batch_adds_nothing(spark, scratch):
         jobs.write_batch(spark.range(3), f"{scratch}/out", batch_id)
     assert jobs.read_batches(spark, f"{scratch}/out").count() == 6
     assert jobs.latest_snapshot(spark, f"{scratch}/out", before=0) is None
+
+
+def test_late_rows_are_dropped_and_reported(spark, scratch):
+    # Made-up feed: three rows come days behind the watermark, one row just in time.
+    event = lambda seq, day, ip: (seq, dt.datetime(2026, 3, day), 18456, f"sa, wrong, [CLIENT: {ip}]")
+    batches = [[event(1, 10, "10.0.0.1")], [event(2, 3, "10.0.0.1"), event(3, 4, "10.0.0.2"), event(4, 4, "10.0.0.2"), event(5, 9, "10.0.0.3")],
+               [event(6, 20, "10.0.0.9")]]
+    for batch in batches:
+        spark.createDataFrame(batch, schemas.LOGIN_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+    table = lambda name, *rows: spark.createDataFrame(rows, schemas.TABLES[name])
+    table("unblock_requests").write.parquet(f"{scratch}/requests")
+    query = decisions.start_decisions(
+        spark, f"{scratch}/events", f"{scratch}/requests", table("monitored_events", (18456, True)), table("message_filters"),
+        table("allowlist"), table("cidr_requests"), Policy(), "2026-03-15", f"{scratch}/out", f"{scratch}/progress", files_per_batch=1,
+    )
+    query.awaitTermination()
+    late = jobs.read_batches(spark, f"{scratch}/out/late_rows")
+    assert sorted((r["ip"][-1], r["ts"].day) for r in late.collect()) == [("1", 3), ("2", 4), ("2", 4)]
+    audit = jobs.read_batches(spark, f"{scratch}/out/audit").where("action = 'Login Failure'")
+    assert sorted(r["ip"] for r in audit.collect()) == ["10.0.0.1", "10.0.0.3"]
+
+
+def test_allowlist_borders(spark):
+    # Overlapping made-up ranges, of which the inner one has always been there.
+    at = dt.datetime(2026, 3, 5)
+    requests = [(1, at, "10.0.0.0", 24, None), (2, None, "10.0.0.64", 26, None), (3, dt.datetime(2026, 3, 2), "10.0.0.255", 32, None)]
+    exact, borders = decisions.allowlist_config(
+        spark.createDataFrame([(" 2001:DB8::1 ", None)], schemas.TABLES["allowlist"]),
+        spark.createDataFrame(requests, schemas.TABLES["cidr_requests"]),
+    )
+    since = decisions.BlockDecisions(Policy(), 0, exact, borders).covered_since
+    day = lambda n: micros_of(dt.datetime(2026, 3, n))
+    found = {ip: since(ip) for ip in ("9.255.255.255", "10.0.0.1", "10.0.0.64", "10.0.0.127", "10.0.0.128", "10.0.0.255", "10.0.1.0", "2001:db8::1", "x")}
+    assert list(found.values()) == [None, day(5), ALWAYS_US, ALWAYS_US, day(5), day(2), None, ALWAYS_US, None]
