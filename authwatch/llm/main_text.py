@@ -48,6 +48,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags that end an open element of the listed ones, as browsers do.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+#: Elements of running text. Within an article, one is declared as something else by a whole class name only.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 li dd blockquote pre table figure figcaption".split())
+#: Open elements from which on further ones replace the last, as browsers do; bounds the work on broken pages.
+DEEPEST = 128
 SCOPES = frozenset("ul ol dl table article section main body html div".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SPACE = re.compile(r"\s+")
@@ -68,7 +72,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, tuple, bool]] = []  # tag, element number, skipped, doubtful, linked
+        # Tag, element number, skipped, doubtful, linked, inside an article.
+        self.open: list[tuple[str, int, bool, tuple, bool, bool]] = []
         self.elements, self.blocks, self.fresh = 0, [], True
         self.remarks, self.titled, self.articles = set(), set(), []
 
@@ -82,11 +87,13 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.fresh = True
             self._close_before({"p"} | ENDS.get(tag, set()))
-        labels = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        _, _, skipped, doubtful, linked, inside = self.open[-1] if self.open else ("", 0, False, (), False, False)
+        apart = r"\s+" if inside and tag in TEXTUAL else r"[^a-z]+"
+        labels = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(apart, v.lower())}
         self.elements += 1
-        _, _, skipped, doubtful, linked = self.open[-1] if self.open else ("", 0, False, (), False)
-        skipped = skipped or tag in SKIPPED
-        if tag == "form" or tag not in ("html", "body", "article", "main") and labels & LABELS:
+        own_header = tag == "header" and inside  # holds the article's title, or else is one of the page's
+        skipped = skipped or tag in SKIPPED and not own_header
+        if tag == "form" or own_header or tag not in ("html", "body", "article", "main") and labels & LABELS:
             doubtful = (*doubtful, self.elements)
             if labels & REMARKS:
                 self.remarks.add(self.elements)
@@ -94,7 +101,8 @@ class _Blocks(HTMLParser):
             self.titled.update(e for e in doubtful if e != self.elements)
         if tag in ("main", "article") and not skipped:
             self.articles.append(doubtful)
-        self.open.append((tag, self.elements, skipped, doubtful, linked or tag == "a"))
+        del self.open[DEEPEST - 1 :]
+        self.open.append((tag, self.elements, skipped, doubtful, linked or tag == "a", inside or tag in ("article", "main")))
 
     def wrongly_labelled(self) -> set[int]:
         """Doubtful elements that hold the main element, the title, most of the text or the page's only articles.
@@ -142,7 +150,7 @@ class _Blocks(HTMLParser):
             outer = [(t, n) for t, n, *_ in self.open if t not in INLINE]
             self.blocks.append(("/".join(t for t, _ in outer), [n for _, n in outer], []))
             self.fresh = False
-        self.blocks[-1][2].append((*(self.open[-1][3:] if self.open else ((), False)), data))
+        self.blocks[-1][2].append((*(self.open[-1][3:5] if self.open else ((), False)), data))
 
 
 def main_text(html: str) -> str:
@@ -177,7 +185,9 @@ def main_text(html: str) -> str:
             for element in inside:
                 held[element] += len(text)
     total = sum(len(text) for path, _, text in blocks if path in content)
-    article = max((e for e, n in held.items() if n >= COVERED * total and _spans(e, blocks)), default=None)
+    # An element that is one block's own is no article, unless the page has one block only.
+    spanning = held if len(blocks) == 1 else {e for _, inside, _ in blocks for e in inside[:-1]}
+    article = max((e for e, n in held.items() if n >= COVERED * total and e in spanning), default=None)
     chosen = [article is None or article in inside for _, inside, _ in blocks]
     if article is not None:
         chosen = _widened(article, chosen, blocks, links, content)
@@ -194,20 +204,17 @@ def _widened(article: int, chosen: list[bool], blocks: list, links: list[bool],
     outer = list(zip(path.split("/"), inside, strict=True))[: inside.index(article) + 1]
     if declared := [element for tag, element in outer if tag in ("article", "main")]:
         return [own or declared[-1] in b[1] and not link for own, b, link in zip(chosen, blocks, links, strict=True)]
-    for _, element in reversed(outer[:-1]):
-        wider = [element in b[1] for b in blocks]
-        for (at, _, _), own, new, link in zip(blocks, chosen, wider, links, strict=True):
-            if new and not own and (link or at not in content and not HEADING.search(at)):
-                return chosen
-        chosen = wider
+    chosen, rest = chosen.copy(), [i for i, own in enumerate(chosen) if not own]
+    for depth in range(len(outer) - 2, -1, -1):
+        new = [i for i in rest if blocks[i][1][depth : depth + 1] == [outer[depth][1]]]
+        if any(links[i] or blocks[i][0] not in content and not HEADING.search(blocks[i][0]) for i in new):
+            break
+        for i in new:
+            chosen[i] = True
+        rest = [i for i in rest if not chosen[i]]
     return chosen
 
 
-def _spans(element: int, blocks: list) -> bool:
-    """Whether an element is more than one block's own, unless the page has one block only."""
-    return len(blocks) == 1 or any(element in inside[:-1] for _, inside, _ in blocks)
-
-
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row of ``pages``: ``page_id, url, text, n_chars``.
 

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authwatch.config import ship_code
-from authwatch.llm.storage import small_table
 from authwatch.llm.tokens import Encoder
 
 END_ID = 2
@@ -185,11 +184,23 @@ def read_tokens(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    shards = small_table(spark, shards.select("name", "first_key", "last_key", "base").collect(),
-                         "name string, first_key long, last_key long, base long")
+    # One row per shard, in the order of their keys. Shards meet only in a key that both have.
+    shards = shards.orderBy("task").select("name", "base", "first_key", "last_key").toArrow().combine_chunks()
+    first, last = (shards[c].to_numpy() for c in ("first_key", "last_key"))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column(0).to_numpy()
+            start = np.searchsorted(last, wanted)
+            number = np.searchsorted(first, wanted, "right") - start
+            place = np.repeat(start, number) + np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+            found = shards.select(["name", "base"]).take(pa.array(place)).combine_chunks()
+            columns = [c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in found.columns]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.repeat(wanted, number))], ["name", "base", "key"])
+
     wanted = keys.select(F.coalesce(F.col(keys.columns[0]).cast("long"), F.lit(NO_KEY)).alias("key"))
-    located = wanted.join(F.broadcast(shards), F.col("key").between(F.col("first_key"), F.col("last_key")))
-    located = located.select("name", "base", "key").repartition("name").sortWithinPartitions("name")
+    located = wanted.mapInArrow(locate, "name string, base long, key long")
+    located = located.repartition("name").sortWithinPartitions("name")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

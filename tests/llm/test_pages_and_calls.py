@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from authwatch.llm.main_text import extract_main_text, main_text
 from authwatch.llm.tool_calls import link_tool_calls
@@ -60,6 +61,22 @@ def test_page_rows(spark):
     assert [(r["text"], r["n_chars"]) for r in got if r["page_id"] == 2] == [("", 0)]
 
 
+def test_labelled_text_and_titles_of_an_article_stay():
+    # Made-up page.
+    text = "The firm sold more, year by year, than all others; its share grew. " * 4
+    page = f"""<body><header><h2>Site</h2></header><main><header><p>Sign in, or register.</p></header><article><header><h1>Growth</h1></header>
+        <p>{text}</p><p class="market-share">{text}</p><p class="share">Tell a friend!</p><p>{text}</p></article></main></body>"""
+    assert main_text(page).split("\n\n") == ["Growth", *[text.strip()] * 3]
+
+
+def test_very_deep_pages_take_little_time():
+    page = "<html><body>" + "".join(f"<div>Unclosed element {i}, with some text. " for i in range(8000))
+    start = time.process_time()
+    found = main_text(page)
+    assert time.process_time() - start < 5
+    assert found.count("Unclosed") == 8000
+
+
 TOOLS = {"add": {"properties": {"x": {"type": "integer"}, "y": {"type": "number"}}, "required": ["x", "y"]}}
 
 
