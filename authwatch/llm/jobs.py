@@ -22,8 +22,20 @@ from authwatch.llm.simhash import fingerprint_groups
 from authwatch.llm.storage import small_table, stored
 from authwatch.llm.token_files import read_tokens, write_tokens
 from authwatch.llm.tokens import tokenizer_path
+from authwatch.llm.tool_calls import link
 from authwatch.llm.words import text_of, word_count
 
+#: What the help desk's tools take: an address and a user, or the call from whose result they go on.
+LOOKUP = {
+    "properties": {
+        "ip": {"type": "string"}, "user": {"type": "string"}, "from_call": {"type": "integer"}, "limit": {"type": "integer"},
+    },
+    "anyOf": [{"required": ["ip", "user"]}, {"required": ["from_call"]}],
+}
+DESK_TOOLS = dict.fromkeys(
+    ("check_allowlist", "find_client", "list_failures", "list_requests", "locate_address", "release_client"), LOOKUP
+)
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
@@ -49,6 +61,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def linked_tool_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and results of the help desk's chats, linked, ordered and validated.
+
+    Tool names count without case and surrounding space.
+    """
+    messages = spark.read.parquet(f"{tables_dir.rstrip('/')}/tool_conversations.parquet")
+    calls = messages.where("role = 'assistant'").select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
+    calls = calls.where("call is not null").select(
+        "conv_id", "call.call_id", "turn", "place", F.lower(F.trim("call.name")).alias("name"), "call.arguments"
+    )
+    results = messages.where("role = 'tool'").select("conv_id", "call_id", "turn", F.col("text").alias("content"))
+    earlier = F.try_variant_get(F.try_parse_json("arguments"), "$.from_call", "long")
+    return link(calls, results, DESK_TOOLS, F.array_compact(F.array(earlier)))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return quality.judge(documents(spark, tables_dir).select("doc_id", "text")).drop("text")

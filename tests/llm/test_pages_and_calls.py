@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 
+from authwatch.llm import jobs
 from authwatch.llm.main_text import extract_main_text, main_text
 from authwatch.llm.tool_calls import link_tool_calls
 
@@ -130,3 +131,69 @@ def test_identifiers_that_start_again_and_missing_ones(spark):
         ("c1", 6, 0): ("ok", 2, "7"), (None, 6, 1): ("unidentified", 0, None), ("p", 8, 0): ("ok", 0, "2"), ("p", 8, 1): ("ok", 0, "4"),
         ("n", None, 0): ("unanswered", 0, None), (None, 11, None): ("unidentified", None, "whose?"),
     }
+
+
+def linked_by_hand(messages):
+    """``(conv_id, call_id, turn, place) -> (status, level, result)``, one conversation and call at a time."""
+    calls, results, found = {}, {}, {}
+    for m in messages:
+        for place, c in enumerate(m["tool_calls"] or []) if m["role"] == "assistant" else ():
+            calls.setdefault((m["conv_id"], c["call_id"]), {})[m["turn"], place] = c
+        if m["role"] == "tool":
+            results.setdefault((m["conv_id"], m["call_id"]), set()).add((m["turn"], m["text"] or ""))
+
+    def parsed(call):
+        try:
+            read = json.loads(call["arguments"] or "")
+            return read if isinstance(read, dict) else None
+        except ValueError:
+            return None
+
+    def used(conv, call_id, at):
+        """Where the call whose result this one uses stands."""
+        needed = (parsed(calls[conv, call_id][at]) or {}).get("from_call")
+        uses = sorted(calls.get((conv, needed), ())) if needed is not None else []
+        before = [u for u in uses if (u < at if needed == call_id else u[0] <= at[0])]
+        return (conv, needed, (before or uses)[-1 if before else 0]) if uses else None
+
+    def level(key, seen=()):
+        if key in seen:
+            return None
+        needed = used(*key)
+        below = level(needed, (*seen, key)) if needed else -1
+        return None if below is None else below + 1
+
+    for (conv, call_id), uses in calls.items():
+        open_ = dict.fromkeys(uses)
+        turns = sorted({u[0] for u in uses})
+        answers = results.pop((conv, call_id), ()) if call_id is not None else ()
+        for turn, text in sorted(answers, key=lambda r: (r[0] < turns[0], r)):
+            latest = max([t for t in turns if t <= turn], default=turns[0])
+            free = [u for u in sorted(open_) if u[0] == latest and open_[u] is None]
+            if free:
+                open_[free[0]] = text
+            else:
+                found[conv, call_id, turn, None] = ("orphan", None, text)
+        for at, result in open_.items():
+            asked = parsed(uses[at])
+            name = (uses[at]["name"] or "").strip().lower()
+            right = name in jobs.DESK_TOOLS and asked and ({"ip", "user"} <= asked.keys() or "from_call" in asked)
+            depth = level((conv, call_id, at)) if call_id is not None else 0
+            status = "unidentified" if call_id is None else "cyclic" if depth is None else "invalid" if not right else None
+            found[conv, call_id, *at] = (status or ("ok" if result is not None else "unanswered"), depth, result or "")
+    for (conv, call_id), rest in results.items():
+        for turn, text in rest:
+            found[conv, call_id, turn, None] = ("unidentified" if call_id is None else "orphan", None, text)
+    return found
+
+
+def test_help_desk_calls_equal_those_linked_one_by_one(spark, data_root):
+    folder = data_root / "sf0.01"
+    messages = spark.read.parquet(f"{folder}/tool_conversations.parquet").collect()
+    got = {}
+    for r in jobs.linked_tool_calls(spark, str(folder)).collect():
+        key = (r["conv_id"], r["call_id"], r["turn"], r["place"])
+        assert key not in got
+        got[key] = (r["status"], r["level"], json.loads(r["record"]).get("result") or "")
+    assert got == linked_by_hand(messages)
+    assert {status for status, _, _ in got.values()} >= {"ok", "invalid", "unanswered", "orphan", "unidentified"}
