@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.config import RULE_GROUP, work_dir
-from authwatch.functions.time import lit_ts, utc_date
+from authwatch.functions.time import instant, lit_ts, utc_date
 from authwatch.operators import audit as au
 from authwatch.operators.policy import effective_policy
-from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, appended, tables, written
+from authwatch.plans.common import DEFAULT_AS_OF, DEFAULT_STATE_AT, appended, tables
+from authwatch.sources.day_log import by_day_and_address, purge
 
 
 def client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,16 +22,23 @@ def client_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_retention(
-    spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, at: str = DEFAULT_AS_OF, table: str | None = None
 ) -> DataFrame:
     """Audit history rows retained at ``at``.
 
-    The purged log is written to ``out_dir`` (by default a new folder) with one
-    partition per day: expired days are absent and the boundary day holds its rest.
+    Purges the log stored as ``table``: expired days are dropped and the boundary day
+    is rewritten; other days stay as they are. A table that doesn't exist (by default
+    one with a new name) is first made from the audit history.
     """
     t = tables(spark, tables_dir)
-    kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
-    return written(au.with_log_date(kept), out_dir or work_dir(spark, "retained"), by="log_date").drop("log_date")
+    folder = work_dir(spark, "audit-log")
+    table = table or f"audit_log_{uuid4().hex}"
+    if not spark.catalog.tableExists(table):
+        by_day_and_address(au.with_log_date(t["audit_history"])).option("path", f"{folder}/days").saveAsTable(table)
+    days = effective_policy(t["login_policy"]).first()["retention_days"]
+    if days is not None:
+        purge(spark, table, instant(at) - timedelta(days=days), f"{folder}/boundary")
+    return spark.table(table).select(t["audit_history"].columns)
 
 
 def audit_log_archive(
@@ -36,11 +47,11 @@ def audit_log_archive(
     """Retained audit history at ``at`` with its UTC ``log_date``.
 
     Added to the archive in ``out_dir`` (by default a new folder), which has one
-    partition per day; running it again adds only rows that the archive lacks.
+    partition per day, sorted by address; running it again adds only rows that the archive lacks.
     """
     t = tables(spark, tables_dir)
     kept = au.apply_retention(t["audit_history"], effective_policy(t["login_policy"]), lit_ts(at))
-    return appended(au.with_log_date(kept), out_dir or work_dir(spark, "audit-archive"), "log_seq", "log_date")
+    return appended(au.with_log_date(kept), out_dir or work_dir(spark, "audit-archive"), "log_seq")
 
 
 def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

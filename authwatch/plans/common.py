@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from authwatch.operators import allowlist as al
 from authwatch.operators.filters import accept
 from authwatch.operators.policy import Policy, load_policy
+from authwatch.sources.day_log import by_day_and_address
 from authwatch.sources.tables import Tables
 
 # Time the replay stops and the final deadline check runs (UTC).
@@ -26,8 +27,8 @@ def written(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def appended(df: DataFrame, path: str, key: str, by: str) -> DataFrame:
-    """Add the rows of ``df`` whose ``key`` the table at ``path`` lacks, and read the table back.
+def appended(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Add the rows of ``df`` whose ``key`` the daily log at ``path`` lacks, and read the table back.
 
     Running a job again, also after it broke off, adds nothing twice.
     """
@@ -38,7 +39,7 @@ def appended(df: DataFrame, path: str, key: str, by: str) -> DataFrame:
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-    new.write.mode("append").partitionBy(by).parquet(path)
+    by_day_and_address(new).mode("append").parquet(path)
     return reader.parquet(path).select(df.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,10 @@ from authwatch import schemas
 from authwatch.functions.time import lit_ts
 from authwatch.operators import allowlist as al
 from authwatch.operators import state as st
+from authwatch.operators.audit import with_log_date
 from authwatch.operators.episodes import peak_hourly
 from authwatch.plans import allowlist, audit, geo, ingest, replay, state
+from authwatch.sources.day_log import by_day_and_address, purge
 from authwatch.sources.tables import SchemaMismatch, read_table
 
 
@@ -163,3 +166,34 @@ def test_country_report_sums_blocks_and_failures(spark, scratch):
     )
     got = [tuple(r) for r in replay.country_block_report(spark, folder).collect()]
     assert got == [("Peru", 2, 6), ("Chad", 0, 1)]
+
+
+def test_a_purge_drops_expired_days_and_rewrites_only_the_boundary_day(spark, scratch):
+    # Made-up log: four days and a row without a time.
+    times = [day(1, 5), day(2, 5), day(3, 5), day(3, 12), day(3, 13), day(4, 5), None]
+    log = spark.createDataFrame([(f"10.0.0.{i}", i, ts, "Blocked", "x") for i, ts in enumerate(times)], schemas.AUDIT_LOG)
+    by_day_and_address(with_log_date(log)).option("path", f"{scratch}/days").saveAsTable("purged_log")
+    files = {p: p.stat().st_mtime_ns for p in (scratch / "days").rglob("*.parquet")}
+    for run in range(2):  # a second purge finds nothing to do
+        purge(spark, "purged_log", day(3, 12), f"{scratch}/boundary-{run}")
+        assert sorted(r["log_seq"] for r in spark.table("purged_log").collect()) == [3, 4, 5, 6]
+    assert {p: p.stat().st_mtime_ns for p in (scratch / "days").rglob("*.parquet")} == files
+    assert not (scratch / "boundary-1").exists()
+    read = {f.split("/")[-2] for f in spark.table("purged_log").inputFiles()}
+    assert read == {"boundary-0", "log_date=2026-02-04", "log_date=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_a_lookup_by_address_skips_most_row_groups(spark, scratch):
+    # Made-up log: 40,000 rows of 2,000 addresses in one day, in several row groups.
+    log = spark.range(40_000).select(
+        F.concat(F.lit("10.0."), F.col("id") % 20, F.lit("."), (F.col("id") / 20).cast("int") % 100).alias("ip"),
+        F.col("id").alias("log_seq"), F.lit(day(1)).alias("ts"), F.lit(day(1).date()).alias("log_date"),
+    )
+    by_day_and_address(log).option("parquet.block.size", 20_000).parquet(f"{scratch}/log")
+    groups = []
+    for file in (scratch / "log").rglob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        groups += [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
+    assert len(groups) >= 4
+    assert sum(g.min <= "10.0.7.7" <= g.max for g in groups) <= 2
+    assert spark.read.parquet(f"{scratch}/log").where("ip = '10.0.7.7'").count() == 20
