@@ -2,9 +2,11 @@
 
 Raw login records and unblock requests are read as streams and unioned; the
 watermark trails the largest event time seen by ``delay``. Rows are grouped
-by address into a stateful processor (``transformWithStateInPandas``):
+by address into a stateful processor (``transformWithState``). Each access to the state is
+a call from Python to Spark, so addresses share them: their hash puts them into ``BUCKETS``
+groups, and the state of a group is read and written at once.
 
-* arriving inputs are only appended to the address's list of pending ones;
+* arriving inputs are only appended to the group's list of pending ones, many to an entry;
 * a timer fires once the watermark has passed the first of them, or the next
   deadline (counter reset, block end, allowlist activation). All that is due is then
   applied in (ts, kind, seq) order, so decisions do not depend on how the input is cut
@@ -22,10 +24,10 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import islice
 from typing import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -52,14 +54,18 @@ from authwatch.operators.replay import (
 )
 from authwatch.streaming.jobs import latest_snapshot, read_stream, write_batch
 
-OUTPUT_SCHEMA = "ip string, log_seq long, ts timestamp, action string, description string"
-CLIENT_FIELDS = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline")
+# Rows of one address, as columns; they are numbered from ``first`` on.
+OUTPUT_SCHEMA = "ip string, first long, t array<long>, action array<string>, description array<string>"
+CLIENT_FIELDS = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline", "blocks")
 CLIENT_SCHEMA = (
-    "mode int, count long, ep_t long, ep_seq long, last_t long, reset_at long, deadline long, "
-    "allowed boolean, activate_at long, next long, prev_t long, prev_seq long, dup long, timer long"
+    "ip string, mode int, count long, ep_t long, ep_seq long, last_t long, reset_at long, deadline long, "
+    "allowed boolean, activate_at long, next long, prev_t long, prev_seq long, dup long, blocks array<long>"
 )
+CLIENT_NAMES = [field.split()[0] for field in CLIENT_SCHEMA.split(", ")]
 LATE = "Late"  # marks a row that came behind the watermark
-PENDING_SCHEMA = "t long, kind int, seq long, message string"
+PENDING_SCHEMA = "ip array<string>, t array<long>, kind array<int>, seq array<long>, message array<string>"
+ROWS_PER_ENTRY = 10_000
+BUCKETS = 4096  # groups of addresses; a stored stream keeps the number it began with
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -131,8 +137,14 @@ def decision_inputs(raw: DataFrame, requests: DataFrame, monitored: DataFrame, f
     )
 
 
+def next_due(st: dict) -> int | None:
+    """The first time at which a client changes without an input."""
+    deadline = st["reset_at"] if st["mode"] == 1 else st["deadline"] if st["mode"] == 2 else None
+    return min((t for t in (st["activate_at"], deadline) if t is not None), default=None)
+
+
 class BlockDecisions(StatefulProcessor):
-    """The state machine of each address, driven by event-time timers."""
+    """The state machine of each address of a group, driven by event-time timers."""
 
     def __init__(self, policy: Policy, as_of_us: int, exact: set[str], borders: list[tuple[int, int | None]]):
         self.params, self.as_of = _Params.of(policy), as_of_us
@@ -140,8 +152,8 @@ class BlockDecisions(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.client = handle.getValueState("client", CLIENT_SCHEMA)
-        self.blocks = handle.getListState("blocks", "t long")
+        self.clients = handle.getValueState("clients", f"clients array<struct<{CLIENT_SCHEMA.replace(' ', ':').replace(',:', ',')}>>")
+        self.timer = handle.getValueState("timer", "timer long")
         self.pending = handle.getListState("pending", PENDING_SCHEMA)
 
     def covered_since(self, ip: str) -> int | None:
@@ -155,51 +167,80 @@ class BlockDecisions(StatefulProcessor):
         at = bisect_right(self.numbers, number) - 1
         return self.since[at] if at >= 0 else None
 
-    def load(self, ip: str) -> dict:
-        names = [f.split()[0] for f in CLIENT_SCHEMA.split(", ")]
-        if self.client.exists():
-            return dict(zip(names, self.client.get(), strict=True))
+    def new_client(self, ip: str) -> dict:
         since = self.covered_since(ip)
-        new = dict.fromkeys(names) | {"mode": 0, "count": 0, "allowed": since == ALWAYS_US, "next": 1, "dup": 0}
-        return new | {"activate_at": None if since == ALWAYS_US else since}
-
-    def save(self, st: dict, due: list[int]) -> None:
-        """Store the client, with a timer for the first time at which something is due."""
-        first = min((t for t in due if t <= self.as_of), default=None)
-        timer = None if first is None else first // 1000 + 1
-        if timer != st["timer"]:
-            if st["timer"] is not None:
-                self.handle.deleteTimer(st["timer"])
-            if timer is not None:
-                self.handle.registerTimer(timer)
-        self.client.update(tuple((st | {"timer": timer}).values()))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        given, watermark = [], timerValues.getCurrentWatermarkInMs() * 1000
-        for pdf in rows:
-            given += zip(*(pdf[c].tolist() for c in ("t", "kind", "seq", "message")), strict=True)
-        new = [r for r in given if watermark <= r[0] <= self.as_of]
-        late = [r[0] for r in given if r[0] < watermark]
-        if new:
-            st = self.load(key[0])
-            self.pending.appendList(new)
-            due = [min(r[0] for r in new), *(t for t in (st["activate_at"],) if t is not None)]
-            self.save(st, due if st["timer"] is None else [*due, (st["timer"] - 1) * 1000])
-        if late:
-            yield pd.DataFrame({
-                "ip": key[0], "log_seq": pd.array([None] * len(late), "Int64"), "ts": pd.to_datetime(late, unit="us", utc=True),
-                "action": LATE, "description": None,
-            })
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        ip, watermark = key[0], timerValues.getCurrentWatermarkInMs() * 1000
-        st, horizon = self.load(ip), min(watermark, self.as_of + 1)
-        st["timer"] = None  # it has fired
-        pending = list(self.pending.get()) if self.pending.exists() else []
-        ready = [r for r in pending if r[0] < horizon]
+        new = dict.fromkeys(CLIENT_NAMES) | {"ip": ip, "mode": 0, "count": 0, "next": 1, "dup": 0, "blocks": []}
+        return new | {"allowed": since == ALWAYS_US, "activate_at": None if since == ALWAYS_US else since}
+
+    def schedule(self, due: int | None, timer: int | None) -> None:
+        """Replace the group's ``timer`` by one for the time at which something is ``due``, if that is before the end."""
+        new = None if due is None or due > self.as_of else due // 1000 + 1
+        if new == timer:
+            return
+        if timer is not None:
+            self.handle.deleteTimer(timer)
+        if new is not None:
+            self.handle.registerTimer(new)
+        self.timer.update((new,))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        late, first, watermark = [], None, timerValues.getCurrentWatermarkInMs() * 1000
+        given = (row[1:] for row in rows)
+        while part := list(islice(given, ROWS_PER_ENTRY)):
+            late += [r[:2] for r in part if r[1] < watermark]
+            new = [r for r in part if watermark <= r[1] <= self.as_of]
+            if new:
+                columns = tuple(map(list, zip(*new)))
+                self.pending.appendValue(columns)
+                first = min(columns[1]) if first is None else min(first, *columns[1])
+        if first is not None:
+            (timer,) = self.timer.get() or (None,)
+            if timer is None or first // 1000 + 1 < timer:
+                self.schedule(first, timer)
+        for ip, t in late:
+            yield Row(ip=ip, first=None, t=[t], action=[LATE], description=[None])
+
+    def take(self, horizon: int) -> tuple[dict[str, list[tuple]], int | None]:
+        """Remove the pending inputs before ``horizon``, by address; also returns the time of the first one left."""
+        ready, left = defaultdict(list), []
+        for columns in self.pending.get():
+            later = []
+            for r in zip(*columns):
+                if r[1] < horizon:
+                    ready[r[0]].append(r[1:])
+                else:
+                    later.append(r)
+            if later:
+                left.append(tuple(map(list, zip(*later))))
         if ready:
-            pending = [r for r in pending if r[0] >= horizon]
-            self.pending.put(pending) if pending else self.pending.clear()
+            self.pending.clear()
+            for columns in left:
+                self.pending.appendValue(columns)
+        return ready, min((min(columns[1]) for columns in left), default=None)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        horizon = min(watermark, self.as_of + 1)
+        ready, waiting = self.take(horizon)
+        (stored,) = self.clients.get() or ([],)
+        clients = {st["ip"]: st for st in (dict(zip(CLIENT_NAMES, row, strict=True)) for row in stored)}
+        due, found = [] if waiting is None else [waiting], []
+        for ip in ready.keys() - clients.keys():
+            clients[ip] = self.new_client(ip)
+        for ip, st in clients.items():
+            at = next_due(st)
+            if ip in ready or (at is not None and at < horizon):
+                found += self.apply(ip, st, ready.get(ip, []), horizon, min(watermark, self.as_of))
+                at = next_due(st)
+            if at is not None:
+                due.append(at)
+        self.clients.update(([tuple(st.values()) for st in clients.values()],))
+        self.timer.update((None,))  # it has fired
+        self.schedule(min(due, default=None), None)
+        yield from found
+
+    def apply(self, ip: str, st: dict, ready: list[tuple], horizon: int, until: int) -> Iterator[Row]:
+        """Take a client through its inputs and deadlines before ``horizon``; yields its audit rows, if any."""
         if st["activate_at"] is not None and st["activate_at"] < horizon:
             ready.append((st["activate_at"], ACTIVATE, 0, None))
             st["activate_at"] = None
@@ -208,8 +249,7 @@ class BlockDecisions(StatefulProcessor):
         c = _Client()
         for name in CLIENT_FIELDS:
             setattr(c, name, st[name])
-        c.blocks = [t for (t,) in self.blocks.get()] if self.blocks.exists() else []
-        before, out, failures = c.blocks.copy(), _Out(), []
+        out, failures = _Out(), []
         for t, kind, seq, message in ready:
             if kind == FAILURE:
                 st["dup"] = st["dup"] + 1 if (st["prev_t"], st["prev_seq"]) == (t, seq) else 0
@@ -220,21 +260,17 @@ class BlockDecisions(StatefulProcessor):
                 st["prev_t"] = None
                 _release(out, 0, ip, c, t)
                 st["allowed"] = st["allowed"] or kind == ACTIVATE
-        _expire(out, 0, ip, c, min(watermark, self.as_of))
-        if c.blocks != before:
-            self.blocks.put([(t,) for t in c.blocks])
+        _expire(out, 0, ip, c, until)
         st |= {name: getattr(c, name) for name in CLIENT_FIELDS}
         rows = failures + [(*r, None) for r in zip(*(out.cols[n] for n in ("t", "k_c", "k_s", "k_d", "action", "n")), strict=True)]
         rows.sort(key=lambda r: r[:4])
         first = st["next"]
         st["next"] += len(rows)
-        due = [r[0] for r in pending] + [t for t in (st["activate_at"], c.reset_at if c.mode == 1 else c.deadline if c.mode == 2 else None) if t is not None]
-        self.save(st, due)
         if rows:
-            yield pd.DataFrame({
-                "ip": ip, "log_seq": range(first, st["next"]), "ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
-                "action": [r[4] for r in rows], "description": [describe(r[4], ip, r[5], r[6]) for r in rows],
-            })
+            yield Row(
+                ip=ip, first=first, t=[r[0] for r in rows], action=[r[4] for r in rows],
+                description=[describe(r[4], ip, r[5], r[6]) for r in rows],
+            )
 
     def close(self) -> None:
         pass
@@ -247,7 +283,13 @@ def decisions(
     ship_code()
     inputs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     processor = BlockDecisions(policy, micros_of(as_of), exact, borders)
-    return inputs.groupBy("ip").transformWithStateInPandas(processor, OUTPUT_SCHEMA, "append", "eventTime")
+    bucket = F.pmod(F.xxhash64("ip"), F.lit(BUCKETS)).alias("bucket")
+    grouped = inputs.select(bucket, "ip", "t", "kind", "seq", "message").groupBy("bucket")
+    found = grouped.transformWithState(processor, OUTPUT_SCHEMA, "append", "eventTime")
+    each = found.select("ip", "first", F.posexplode(F.arrays_zip("t", "action", "description")).alias("place", "row"))
+    return each.select(
+        "ip", (F.col("first") + F.col("place")).alias("log_seq"), F.timestamp_micros("row.t").alias("ts"), "row.action", "row.description"
+    )
 
 
 def start_decisions(

@@ -67,3 +67,32 @@ def test_allowlist_borders(spark):
     day = lambda n: micros_of(dt.datetime(2026, 3, n))
     found = {ip: since(ip) for ip in ("9.255.255.255", "10.0.0.1", "10.0.0.64", "10.0.0.127", "10.0.0.128", "10.0.0.255", "10.0.1.0", "2001:db8::1", "x")}
     assert list(found.values()) == [None, day(5), ALWAYS_US, ALWAYS_US, day(5), day(2), None, ALWAYS_US, None]
+
+
+class CountedState:
+    """One made-up state variable, or the handle that gives them out, counting its calls."""
+
+    def __init__(self, calls=None):
+        self.calls, self.values = [] if calls is None else calls, []
+
+    def __getattr__(self, name):
+        def call(*args):
+            if name.endswith("State"):
+                return CountedState(self.calls)
+            self.calls.append(name)
+            if name == "appendValue":
+                self.values.append(args[0])
+            return [] if name == "get" else None
+        return call
+
+
+def test_addresses_share_the_accesses_to_the_state(spark):
+    # Made-up failures: three of each of 100 addresses, all of one group.
+    at = micros_of(dt.datetime(2026, 3, 5))
+    rows = [(7, f"10.0.0.{i}", at + i + n, decisions.FAILURE, n, "m") for i in range(100) for n in range(3)]
+    handle = CountedState()
+    processor = decisions.BlockDecisions(Policy(), micros_of(dt.datetime(2026, 3, 30)), set(), [])
+    processor.init(handle)
+    clock = type("Clock", (), {"getCurrentWatermarkInMs": lambda self: 0})()
+    assert list(processor.handleInputRows((7,), iter(rows), clock)) == []
+    assert len(handle.calls) < 10 and len(processor.pending.values[0][0]) == 300
