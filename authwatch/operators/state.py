@@ -8,7 +8,7 @@ matched on their trimmed, lower-cased text and the stored text is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.config import RESET_COUNTER, RULE_GROUP, UNBLOCK
@@ -120,21 +120,32 @@ def user_releases(requests: DataFrame, failures: DataFrame, since: Column, until
     A request releases an address if one of the address's failures after
     ``since`` and at or before the request used that user name (trimmed,
     ignoring case). Failures are first reduced to the earliest time per
-    (address, user) and the requests to one row per user, so the join gives one
-    row per pair: the first request that applies.
+    (address, user), for which the first request from then on is sought: within
+    the same hour by a running minimum, else it is the first one of a later hour.
+    So a user with many requests costs no more per address than one with few.
     """
-    users = (
-        requests.filter(F.col("user_name").isNotNull() & (F.col("ts") <= until))
-        .groupBy(F.lower(utrim(F.col("user_name"))).alias("_user"))
-        .agg(F.collect_set("ts").alias("_requests"))
-    )
+    user = F.lower(utrim(F.col("user_name"))).alias("_user")
+    asked = requests.filter(F.col("user_name").isNotNull() & (F.col("ts") <= until)).select(user, "ts").distinct()
     seen = (
         failures.filter((F.col("ts") > since) & F.col("user_name").isNotNull())
-        .groupBy(F.col("ip").alias("_key"), F.lower(utrim(F.col("user_name"))).alias("_user"))
-        .agg(F.min("ts").alias("_first"))
+        .groupBy(F.col("ip").alias("_key"), user)
+        .agg(F.min("ts").alias("ts"))
+        .join(asked.select("_user").distinct(), "_user", "left_semi")
+    )
+    hour = F.date_trunc("hour", "ts").alias("_hour")
+    hours = seen.select("_user", hour, F.lit(None).cast("timestamp").alias("ts")).distinct()
+    later = Window.partitionBy("_user").orderBy("_hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = (
+        hours.unionByName(asked.select("_user", hour, "ts"))
+        .groupBy("_user", "_hour").agg(F.min("ts").alias("_first"))
+        .select("_user", "_hour", F.min("_first").over(later).alias("_later"))
+    )
+    both = seen.select("_key", "_user", hour, "ts", F.lit(None).cast("timestamp").alias("_at")).unionByName(
+        asked.select(F.lit(None).cast("string").alias("_key"), "_user", hour, "ts", F.col("ts").alias("_at"))
     )
-    first = F.array_min(F.filter("_requests", lambda at: at >= F.col("_first")))
-    return seen.join(users, "_user").select("_key", first.alias("_at")).filter("_at is not null")
+    from_then = Window.partitionBy("_user", "_hour").orderBy(F.desc("ts"))
+    found = both.withColumn("_at", F.min("_at").over(from_then)).filter("_key is not null")
+    return found.join(hours, ["_user", "_hour"]).select("_key", F.coalesce("_at", "_later").alias("_at")).filter("_at is not null")
 
 
 def allowlist_releases(coverage: DataFrame, start: Column, until: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from authwatch.operators import allowlist as al
 from authwatch.operators import state as st
 from authwatch.operators.audit import with_log_date
 from authwatch.operators.episodes import peak_hourly
-from authwatch.plans import allowlist, audit, geo, ingest, replay, state
+from authwatch.plans import allowlist, audit, episodes, geo, ingest, replay, state
 from authwatch.sources.day_log import by_day_and_address, purge
 from authwatch.sources.tables import SchemaMismatch, read_table
 
@@ -197,3 +197,19 @@ def test_a_lookup_by_address_skips_most_row_groups(spark, scratch):
     assert len(groups) >= 4
     assert sum(g.min <= "10.0.7.7" <= g.max for g in groups) <= 2
     assert spark.read.parquet(f"{scratch}/log").where("ip = '10.0.7.7'").count() == 20
+
+
+def test_user_requests_are_not_gathered_in_one_row(spark):
+    # Made-up times, several within an hour and some equal to a failure's.
+    draw = random.Random(5)
+    at = lambda: day(draw.randint(1, 3), draw.randint(0, 23)) + dt.timedelta(minutes=draw.randint(0, 3) * 15)
+    requests = [(at(), draw.choice("xyz")) for _ in range(60)]
+    failures = [(f"a{i}", draw.choice("xyzw"), at()) for i in range(150)]
+    releases = st.user_releases(
+        spark.createDataFrame(requests, "ts timestamp, user_name string"),
+        spark.createDataFrame(failures, "ip string, user_name string, ts timestamp"),
+        lit_ts("2026-01-01 00:00:00"), lit_ts("2026-03-01 00:00:00"),
+    )
+    first = {ip: min((t for t, who in requests if who == user and t >= seen), default=None) for ip, user, seen in failures}
+    assert {r["_key"]: r["_at"] for r in releases.collect()} == {ip: t for ip, t in first.items() if t is not None}
+    assert "collect_set" not in releases._jdf.queryExecution().toString()
