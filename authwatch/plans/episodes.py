@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authwatch.config import work_dir
 from authwatch.operators import episodes as ep
 from authwatch.operators.policy import effective_policy
 from authwatch.plans import sql_parts as _q
-from authwatch.plans.common import accepted_failures, failure_coverage, tables
+from authwatch.plans.common import accepted_failures, failure_coverage, tables, written
+from authwatch.sources.tables import Tables
 
 
-def _episodes(spark: SparkSession, tables_dir: str):
-    t = tables(spark, tables_dir)
-    failures = accepted_failures(t)
+def _episodes(t: Tables, failures: DataFrame) -> DataFrame:
     settings = F.broadcast(effective_policy(t["login_policy"]))
     with_policy = failures.crossJoin(settings.select("reset_minutes", "threshold"))
-    return t, failures, ep.failure_episodes(with_policy, F.col("reset_minutes"))
+    return ep.failure_episodes(with_policy, F.col("reset_minutes"))
 
 
 def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, episodes = _episodes(spark, tables_dir)
-    return episodes.select("ip", "seq", "ts", "user_name", "episode", "running_count")
+    t = tables(spark, tables_dir)
+    return _episodes(t, accepted_failures(t)).select("ip", "seq", "ts", "user_name", "episode", "running_count")
 
 
 def attack_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    _, _, episodes = _episodes(spark, tables_dir)
+    episodes = _episodes(t, accepted_failures(t))
     summary = ep.attack_episodes(episodes.select("ip", "episode", "ts", "user_name"), F.lit(0))
     settings = F.broadcast(effective_policy(t["login_policy"]).select("threshold"))
     return summary.drop("reached_threshold").crossJoin(settings).select(
@@ -50,13 +50,16 @@ def ignored_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An ignore row for each failure of an allowlisted address at or over the threshold.
 
     Counts are the episode running counts, so this is the reference's rule
-    for addresses that are allowlisted at the failure time.
+    for addresses that are allowlisted at the failure time. The feed is parsed
+    once, and only failures of addresses that the allowlist ever covers are numbered.
     """
-    t, failures, episodes = _episodes(spark, tables_dir)
-    cover = failure_coverage(t, failures)
-    joined = episodes.join(cover.select("ip", "always", "covered_from"), "ip")
+    t = tables(spark, tables_dir)
+    failures = written(accepted_failures(t).select("ip", "seq", "ts"), work_dir(spark, "failures"))
+    cover = failure_coverage(t, failures).select("ip", "always", "covered_from")
+    covered = written(failures.join(cover, "ip"), work_dir(spark, "covered-failures"))
+    episodes = _episodes(t, covered)
     allowed = F.col("always") | (F.col("covered_from") <= F.col("ts"))
-    hit = joined.filter(allowed & (F.col("running_count") >= F.col("threshold")))
+    hit = episodes.filter(allowed & (F.col("running_count") >= F.col("threshold")))
     from authwatch.functions.text import plural
 
     return hit.select(

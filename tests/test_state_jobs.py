@@ -213,3 +213,13 @@ def test_user_requests_are_not_gathered_in_one_row(spark):
     first = {ip: min((t for t, who in requests if who == user and t >= seen), default=None) for ip, user, seen in failures}
     assert {r["_key"]: r["_at"] for r in releases.collect()} == {ip: t for ip, t in first.items() if t is not None}
     assert "collect_set" not in releases._jdf.queryExecution().toString()
+
+
+def test_only_failures_of_allowlisted_addresses_are_numbered(spark, data_root, monkeypatch):
+    folder, given, number = str(data_root / "sf0.001"), [], episodes.ep.failure_episodes
+    whole = episodes.failure_episodes(spark, folder).select("ip", "seq", "ts", F.col("running_count").alias("failures"))
+    monkeypatch.setattr(episodes.ep, "failure_episodes", lambda rows, reset: given.append(rows) or number(rows, reset))
+    found = episodes.ignored_clients(spark, folder).select("ip", "seq", "ts", "failures")
+    cover = allowlist.allowlist_match(spark, folder).select("ip").distinct()
+    assert not found.isEmpty() and found.exceptAll(whole).isEmpty()
+    assert given[0].join(cover, "ip", "left_anti").isEmpty()
