@@ -4,7 +4,9 @@ Raw login records and unblock requests are read as streams and unioned; the
 watermark trails the largest event time seen by ``delay``. Rows are grouped
 by address into a stateful processor (``transformWithState``). Each access to the state is
 a call from Python to Spark, so addresses share them: their hash puts them into ``BUCKETS``
-groups, and the state of a group is read and written at once.
+groups, and the state of a group is read and written at once. Failures travel and wait as
+packs, which are Arrow columns of many of them, so that an address that floods the log
+costs its task little: only failures outside a block are visited one by one.
 
 * arriving inputs are only appended to the group's list of pending ones, many to an entry;
 * a timer fires once the watermark has passed the first of them, or the next
@@ -27,6 +29,8 @@ from collections import Counter, defaultdict
 from itertools import islice
 from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,25 +58,87 @@ from authwatch.operators.replay import (
 )
 from authwatch.streaming.jobs import latest_snapshot, read_stream, write_batch
 
-# Rows of one address, as columns; they are numbered from ``first`` on.
-OUTPUT_SCHEMA = "ip string, first long, t array<long>, action array<string>, description array<string>"
 CLIENT_FIELDS = ("mode", "count", "ep_t", "ep_seq", "last_t", "reset_at", "deadline", "blocks")
 CLIENT_SCHEMA = (
     "ip string, mode int, count long, ep_t long, ep_seq long, last_t long, reset_at long, deadline long, "
-    "allowed boolean, activate_at long, next long, prev_t long, prev_seq long, dup long, blocks array<long>"
+    "allowed boolean, activate_at long, next long, blocks array<long>"
 )
 CLIENT_NAMES = [field.split()[0] for field in CLIENT_SCHEMA.split(", ")]
 LATE = "Late"  # marks a row that came behind the watermark
-PENDING_SCHEMA = "ip array<string>, t array<long>, kind array<int>, seq array<long>, message array<string>"
+# An input of a group is a request, or a pack of failures in ``pack``.
+PACK = 3
+INPUT_SCHEMA = "bucket long, ip string, t long, kind int, seq long, pack binary"
+PENDING_SCHEMA = "ip array<string>, t array<long>, kind array<int>, seq array<long>, pack array<binary>"
 ROWS_PER_ENTRY = 10_000
-BUCKETS = 4096  # groups of addresses; a stored stream keeps the number it began with
+INPUTS = pa.schema([("bucket", pa.int64()), ("ip", pa.string()), ("t", pa.int64()), ("kind", pa.int32()), ("seq", pa.int64()), ("pack", pa.binary())])
+PACKED_BYTES = 2**26  # a task packs this much of its input at a time
+FAILURES = pa.schema([("ip", pa.string()), ("t", pa.int64()), ("seq", pa.int64()), ("message", pa.string())])
+AUDIT = pa.schema([("ip", pa.string()), ("log_seq", pa.int64()), ("t", pa.int64()), ("action", pa.string()), ("description", pa.string())])
+LATE_ROWS = pa.schema([("ip", pa.string()), ("t", pa.int64())])
+AUDIT_SCHEMA = "ip string, log_seq long, t long, action string, description string"
+ROWS_PER_PACK = 100_000  # at most, of audit rows
+BUCKETS = 512  # groups of addresses; a stored stream keeps the number it began with
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def describe(action: str, ip: str, n: int | None, message: str | None) -> str | None:
-    """Audit text; the same wording as the batch replay."""
-    if action == LOGIN_FAILURE:
-        return message
+def to_pack(rows: pa.Table) -> bytes:
+    """Compressed columns; repeated texts are stored once."""
+    for i, field in enumerate(rows.schema):
+        if pa.types.is_string(field.type):
+            rows = rows.set_column(i, field.name, rows.column(i).combine_chunks().dictionary_encode())
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def of_pack(pack: bytes) -> pa.Table:
+    """The columns of a pack, with texts as dictionaries."""
+    return pa.ipc.open_stream(pack).read_all()
+
+
+def pack_failures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the failures of each group; requests, which are few, pass as they are."""
+
+    def packed() -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        kinds = table.column("kind").to_numpy()
+        asked = table.filter(pa.array(kinds != FAILURE)).drop_columns("message").to_pylist()
+        table = table.filter(pa.array(kinds == FAILURE))
+        buckets = table.column("bucket").to_numpy()
+        order = np.argsort(buckets, kind="stable")
+        table, buckets = table.select(FAILURES.names).take(pa.array(order)).combine_chunks(), buckets[order]
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        rows = [
+            {"bucket": int(buckets[i]), "kind": PACK, "pack": to_pack(table.slice(i, j - i))}
+            for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)])
+        ]
+        yield pa.RecordBatch.from_pylist(asked + rows, schema=INPUTS)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PACKED_BYTES:
+            yield from packed()
+            held, size = [], 0
+    if held:
+        yield from packed()
+
+
+def unpack_audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pack in batch.column(0):
+            yield from of_pack(pack.as_py()).cast(AUDIT).to_batches()
+
+
+def audit_packs(rows: pa.Table) -> Iterator[Row]:
+    for i in range(0, rows.num_rows, ROWS_PER_PACK):
+        yield Row(pack=to_pack(rows.slice(i, ROWS_PER_PACK)))
+
+
+def describe(action: str, ip: str, n: int) -> str:
+    """Audit text of a decision; the same wording as the batch replay."""
     logins = f"{n} failed login" + ("" if n == 1 else "s")
     if action == BLOCKED:
         return f"Client {ip} blocked after {logins}."
@@ -169,7 +235,7 @@ class BlockDecisions(StatefulProcessor):
 
     def new_client(self, ip: str) -> dict:
         since = self.covered_since(ip)
-        new = dict.fromkeys(CLIENT_NAMES) | {"ip": ip, "mode": 0, "count": 0, "next": 1, "dup": 0, "blocks": []}
+        new = dict.fromkeys(CLIENT_NAMES) | {"ip": ip, "mode": 0, "count": 0, "next": 1, "blocks": []}
         return new | {"allowed": since == ALWAYS_US, "activate_at": None if since == ALWAYS_US else since}
 
     def schedule(self, due: int | None, timer: int | None) -> None:
@@ -187,8 +253,20 @@ class BlockDecisions(StatefulProcessor):
         late, first, watermark = [], None, timerValues.getCurrentWatermarkInMs() * 1000
         given = (row[1:] for row in rows)
         while part := list(islice(given, ROWS_PER_ENTRY)):
-            late += [r[:2] for r in part if r[1] < watermark]
-            new = [r for r in part if watermark <= r[1] <= self.as_of]
+            new = []
+            for ip, t, kind, seq, pack in part:
+                if kind == PACK:
+                    failures = of_pack(pack)
+                    times = failures.column("t").to_numpy()
+                    late.append(failures.filter(pa.array(times < watermark)).select(["ip", "t"]).cast(LATE_ROWS))
+                    fit = (times >= watermark) & (times <= self.as_of)
+                    if fit.any():
+                        pack = pack if fit.all() else to_pack(failures.filter(pa.array(fit)))
+                        new.append((None, int(times[fit].min()), PACK, None, pack))
+                elif t < watermark:
+                    late.append(pa.Table.from_pydict({"ip": [ip], "t": [t]}, LATE_ROWS))
+                elif t <= self.as_of:
+                    new.append((ip, t, kind, seq, pack))
             if new:
                 columns = tuple(map(list, zip(*new)))
                 self.pending.appendValue(columns)
@@ -197,80 +275,129 @@ class BlockDecisions(StatefulProcessor):
             (timer,) = self.timer.get() or (None,)
             if timer is None or first // 1000 + 1 < timer:
                 self.schedule(first, timer)
-        for ip, t in late:
-            yield Row(ip=ip, first=None, t=[t], action=[LATE], description=[None])
-
-    def take(self, horizon: int) -> tuple[dict[str, list[tuple]], int | None]:
-        """Remove the pending inputs before ``horizon``, by address; also returns the time of the first one left."""
-        ready, left = defaultdict(list), []
-        for columns in self.pending.get():
-            later = []
-            for r in zip(*columns):
-                if r[1] < horizon:
-                    ready[r[0]].append(r[1:])
-                else:
-                    later.append(r)
-            if later:
-                left.append(tuple(map(list, zip(*later))))
-        if ready:
+        if late and (behind := pa.concat_tables(late)).num_rows:
+            none = pa.nulls(behind.num_rows)
+            actions = pa.repeat(LATE, behind.num_rows)
+            yield from audit_packs(pa.table([behind["ip"], none, behind["t"], actions, none], AUDIT.names).cast(AUDIT))
+
+    def take(self, horizon: int) -> tuple[pa.Table, dict[str, list[tuple]], int | None]:
+        """Remove the pending inputs before ``horizon``: failures by address and time, and requests by address.
+
+        Also returns the time of the first input left.
+        """
+        ready, asked, left, packs = [], defaultdict(list), [], []
+        for ip, t, kind, seq, pack in (r for columns in self.pending.get() for r in zip(*columns)):
+            if t >= horizon:
+                left.append((ip, t, kind, seq, pack))
+            elif kind == PACK:
+                failures = of_pack(pack)
+                due = failures.column("t").to_numpy() < horizon
+                ready.append(failures.filter(pa.array(due)))
+                if not due.all():
+                    packs.append(failures.filter(pa.array(~due)))
+            else:
+                asked[ip].append((t, kind, seq))
+        if packs:
+            rest = pa.concat_tables(packs).unify_dictionaries()
+            left.append((None, int(rest.column("t").to_numpy().min()), PACK, None, to_pack(rest.cast(FAILURES))))
+        if ready or asked:
             self.pending.clear()
-            for columns in left:
-                self.pending.appendValue(columns)
-        return ready, min((min(columns[1]) for columns in left), default=None)
+            for i in range(0, len(left), ROWS_PER_ENTRY):
+                self.pending.appendValue(tuple(map(list, zip(*left[i : i + ROWS_PER_ENTRY]))))
+        failures = pa.concat_tables(ready).unify_dictionaries().combine_chunks() if ready else FAILURES.empty_table()
+        return failures, asked, min((r[1] for r in left), default=None)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         watermark = timerValues.getCurrentWatermarkInMs() * 1000
         horizon = min(watermark, self.as_of + 1)
-        ready, waiting = self.take(horizon)
+        failures, asked, waiting = self.take(horizon)
         (stored,) = self.clients.get() or ([],)
         clients = {st["ip"]: st for st in (dict(zip(CLIENT_NAMES, row, strict=True)) for row in stored)}
-        due, found = [] if waiting is None else [waiting], []
-        for ip in ready.keys() - clients.keys():
-            clients[ip] = self.new_client(ip)
-        for ip, st in clients.items():
+
+        runs, n = {}, failures.num_rows
+        if n:
+            ips = failures.column("ip").chunk(0)
+            codes, t, seq = ips.indices.to_numpy(), failures.column("t").to_numpy(), failures.column("seq").to_numpy()
+            order = np.lexsort((seq, t, codes))
+            failures, codes, t, seq = failures.take(pa.array(order)), codes[order], t[order], seq[order]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1))
+            names = ips.dictionary.take(pa.array(codes[starts])).to_pylist()
+            runs = dict(zip(names, zip(starts.tolist(), [*starts[1:].tolist(), n])))
+        else:
+            t = seq = np.empty(0, np.int64)
+
+        # Decisions stand among the failures: each has the number of failures before it.
+        out, places, bases = _Out(), [], []
+        due = [] if waiting is None else [waiting]
+        for ip in [*runs, *(asked.keys() - runs.keys()), *(clients.keys() - runs.keys() - asked.keys())]:
+            st = clients.get(ip)
+            if st is None:
+                st = clients[ip] = self.new_client(ip)
             at = next_due(st)
-            if ip in ready or (at is not None and at < horizon):
-                found += self.apply(ip, st, ready.get(ip, []), horizon, min(watermark, self.as_of))
+            if ip in runs or ip in asked or (at is not None and at < horizon):
+                start, end = runs.get(ip, (n, n))
+                before = len(places)
+                base = st["next"] - start - before
+                self.apply(st, t, seq, start, end, asked.get(ip, []), horizon, min(watermark, self.as_of), out, places)
+                bases += [base] * (len(places) - before)
+                if ip in runs:
+                    runs[ip] = (base, end - start)
+                st["next"] += end - start + len(places) - before
                 at = next_due(st)
             if at is not None:
                 due.append(at)
         self.clients.update(([tuple(st.values()) for st in clients.values()],))
         self.timer.update((None,))  # it has fired
         self.schedule(min(due, default=None), None)
-        yield from found
 
-    def apply(self, ip: str, st: dict, ready: list[tuple], horizon: int, until: int) -> Iterator[Row]:
-        """Take a client through its inputs and deadlines before ``horizon``; yields its audit rows, if any."""
+        if n:
+            each = np.repeat(*np.array(list(runs.values()), np.int64).T) + np.arange(n)
+            each += np.searchsorted(np.array(places, np.int64), np.arange(n), side="right")
+            columns = [failures["ip"], pa.array(each), failures["t"], pa.repeat(LOGIN_FAILURE, n), failures["message"]]
+            yield from audit_packs(pa.table(columns, AUDIT.names))
+        if places:
+            ips, actions = out.cols["ip"], out.cols["action"]
+            numbers = np.array(bases, np.int64) + np.array(places, np.int64) + np.arange(len(places))
+            texts = list(map(describe, actions, ips, out.cols["n"]))
+            yield from audit_packs(pa.table([pa.array(c) for c in (ips, numbers, out.cols["t"], actions, texts)], AUDIT.names))
+
+    def apply(
+        self, st: dict, t: np.ndarray, seq: np.ndarray, i: int, end: int, asked: list[tuple], horizon: int, until: int,
+        out: _Out, places: list[int],
+    ) -> None:
+        """Take a client through its failures from ``i`` to ``end``, its requests and its deadlines before ``horizon``.
+
+        Adds its decisions to ``out``, and to ``places`` the index of the failure that each one precedes.
+        """
         if st["activate_at"] is not None and st["activate_at"] < horizon:
-            ready.append((st["activate_at"], ACTIVATE, 0, None))
+            asked = [*asked, (st["activate_at"], ACTIVATE, 0)]
             st["activate_at"] = None
-        ready.sort(key=lambda r: r[:3])
-
-        c = _Client()
+        ip, c, kinds = st["ip"], _Client(), out.cols["k_c"]
         for name in CLIENT_FIELDS:
             setattr(c, name, st[name])
-        out, failures = _Out(), []
-        for t, kind, seq, message in ready:
-            if kind == FAILURE:
-                st["dup"] = st["dup"] + 1 if (st["prev_t"], st["prev_seq"]) == (t, seq) else 0
-                st["prev_t"], st["prev_seq"] = t, seq
-                failures.append((t, FAILURE, seq, 2 * st["dup"], LOGIN_FAILURE, None, message))
-                _fail(out, 0, ip, c, self.params, t, seq, st["dup"], False, st["allowed"])
-            else:
-                st["prev_t"] = None
-                _release(out, 0, ip, c, t)
+
+        def place(i: int) -> None:
+            """A decision taken at a failure follows it; a deadline passed before it."""
+            for k in range(len(places), len(kinds)):
+                places.append(i + (kinds[k] == FAILURE))
+
+        for at, kind, _ in [*sorted(asked, key=lambda r: r[:2]), (None, None, None)]:
+            stop = end if at is None else i + int(np.searchsorted(t[i:end], at, side="left" if kind == ACTIVATE else "right"))
+            while i < stop:
+                if c.mode == 2 and (c.deadline is None or t[i] <= c.deadline):
+                    free = stop if c.deadline is None else i + int(np.searchsorted(t[i:stop], c.deadline, side="right"))
+                    c.count, c.last_t, i = c.count + free - i, int(t[free - 1]), free
+                    continue
+                _fail(out, 0, ip, c, self.params, int(t[i]), int(seq[i]), 0, False, st["allowed"])
+                place(i)
+                i += 1
+            if at is not None:
+                _release(out, 0, ip, c, at)
                 st["allowed"] = st["allowed"] or kind == ACTIVATE
-        _expire(out, 0, ip, c, until)
+            else:
+                _expire(out, 0, ip, c, until)
+            place(i)
         st |= {name: getattr(c, name) for name in CLIENT_FIELDS}
-        rows = failures + [(*r, None) for r in zip(*(out.cols[n] for n in ("t", "k_c", "k_s", "k_d", "action", "n")), strict=True)]
-        rows.sort(key=lambda r: r[:4])
-        first = st["next"]
-        st["next"] += len(rows)
-        if rows:
-            yield Row(
-                ip=ip, first=first, t=[r[0] for r in rows], action=[r[4] for r in rows],
-                description=[describe(r[4], ip, r[5], r[6]) for r in rows],
-            )
 
     def close(self) -> None:
         pass
@@ -284,11 +411,10 @@ def decisions(
     inputs.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     processor = BlockDecisions(policy, micros_of(as_of), exact, borders)
     bucket = F.pmod(F.xxhash64("ip"), F.lit(BUCKETS)).alias("bucket")
-    grouped = inputs.select(bucket, "ip", "t", "kind", "seq", "message").groupBy("bucket")
-    found = grouped.transformWithState(processor, OUTPUT_SCHEMA, "append", "eventTime")
-    each = found.select("ip", "first", F.posexplode(F.arrays_zip("t", "action", "description")).alias("place", "row"))
-    return each.select(
-        "ip", (F.col("first") + F.col("place")).alias("log_seq"), F.timestamp_micros("row.t").alias("ts"), "row.action", "row.description"
+    rows = inputs.select(bucket, "ip", "t", "kind", "seq", "message").mapInArrow(pack_failures, INPUT_SCHEMA)
+    found = rows.groupBy("bucket").transformWithState(processor, "pack binary", "append", "eventTime")
+    return found.mapInArrow(unpack_audit, AUDIT_SCHEMA).select(
+        "ip", "log_seq", F.timestamp_micros("t").alias("ts"), "action", "description"
     )
 
 
@@ -316,7 +442,7 @@ def start_decisions(
     raw = read_stream(spark, events_dir, schemas.LOGIN_EVENTS, files_per_batch)
     raw = raw.filter(F.col("seq").isNotNull() & F.col("ts").isNotNull() & F.col("event_code").isNotNull())
     requests = read_stream(spark, requests_dir, schemas.UNBLOCK_REQUESTS, files_per_batch)
-    requests = requests.filter(F.col("ip").isNotNull())
+    requests = requests.filter(F.col("ip").isNotNull() & F.col("ts").isNotNull())
     exact, borders = allowlist_config(allowlist, cidr_requests)
     rows = decisions(decision_inputs(raw, requests, monitored, filters, delay), policy, as_of, exact, borders)
     out = out_dir.rstrip("/")

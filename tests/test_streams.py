@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from authwatch import schemas
 from authwatch.functions.time import micros_of
 from authwatch.operators import geo
@@ -96,3 +98,47 @@ def test_addresses_share_the_accesses_to_the_state(spark):
     clock = type("Clock", (), {"getCurrentWatermarkInMs": lambda self: 0})()
     assert list(processor.handleInputRows((7,), iter(rows), clock)) == []
     assert len(handle.calls) < 10 and len(processor.pending.values[0][0]) == 300
+
+
+class KeptState:
+    """A made-up state handle and variable that keeps its values in memory."""
+
+    def __init__(self):
+        self.values = []
+        self.getValueState = self.getListState = lambda *args: KeptState()
+        self.registerTimer = self.deleteTimer = lambda at: None
+
+    def get(self):
+        return self.values or None
+
+    def update(self, value):
+        self.values = value
+
+    def appendValue(self, value):
+        self.values.append(value)
+
+    def clear(self):
+        self.values = []
+
+
+def test_failures_within_a_block_are_not_visited_one_by_one(spark, monkeypatch):
+    # Made-up flood: an address fails once a second for hours, another one once.
+    start, n = micros_of(dt.datetime(2026, 3, 5)), 20_000
+    columns = {"bucket": [7] * (n + 1), "ip": ["10.0.0.1"] * n + ["10.0.0.2"], "t": [start + i * 1_000_000 for i in range(n)] + [start],
+               "kind": [decisions.FAILURE] * (n + 1), "seq": [*range(n + 1)], "message": ["m"] * (n + 1)}
+    given = pa.RecordBatch.from_pydict(columns, pa.schema([(k, v) for k, v in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.string()))]))
+    packs = [tuple(row.values()) for batch in decisions.pack_failures(iter([given])) for row in batch.to_pylist()]
+    assert len(packs) == 1
+
+    visits, fail = [], decisions._fail
+    monkeypatch.setattr(decisions, "_fail", lambda *args: (visits.append(1), fail(*args)))
+    processor = decisions.BlockDecisions(Policy(), micros_of(dt.datetime(2026, 3, 30)), set(), [])
+    processor.init(KeptState())
+    clock = lambda day: type("Clock", (), {"getCurrentWatermarkInMs": lambda self: micros_of(dt.datetime(2026, 3, day)) // 1000})()
+    assert list(processor.handleInputRows((7,), iter(packs), clock(1))) == []
+    found = [r for row in processor.handleExpiredTimer((7,), clock(20), None) for r in decisions.of_pack(row.pack).to_pylist()]
+    assert len(visits) == 4
+    flood = sorted((r["log_seq"], r["action"]) for r in found if r["ip"] == "10.0.0.1")
+    assert [number for number, _ in flood] == [*range(1, n + 3)]
+    assert [r for r in flood if r[1] != "Login Failure"] == [(4, "Blocked"), (n + 2, "Unblock")]
+    assert [r["action"] for r in sorted(found, key=lambda r: r["log_seq"]) if r["ip"] == "10.0.0.2"] == ["Login Failure", "Reset Counter"]
