@@ -37,6 +37,25 @@ def test_a_repeated_batch_adds_nothing(spark, scratch):
     assert jobs.latest_snapshot(spark, f"{scratch}/out", before=0) is None
 
 
+def test_ingest_keeps_no_copy_of_the_parsed_rows(spark, scratch, monkeypatch):
+    # Made-up records: one is accepted, one has an excluded message.
+    rows = [(1, dt.datetime(2026, 3, 1), 18456, "sa, wrong, [CLIENT: 10.0.0.1]"), (2, dt.datetime(2026, 3, 1), 18456, "sa, Expired., [CLIENT: 10.0.0.1]")]
+    spark.createDataFrame(rows, schemas.LOGIN_EVENTS).write.parquet(f"{scratch}/in")
+    codes = spark.createDataFrame([(18456, True)], schemas.TABLES["monitored_events"])
+    texts = spark.createDataFrame([(1, "expired.")], schemas.TABLES["message_filters"])
+    plans, write = [], jobs.write_batch
+
+    def watched(df, base, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, base, batch_id)
+
+    monkeypatch.setattr(jobs, "write_batch", watched)
+    jobs.start_ingest(spark, f"{scratch}/in", codes, texts, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
+    assert [r["seq"] for r in jobs.read_batches(spark, f"{scratch}/out/failures").collect()] == [1]
+    assert [(r["seq"], r["reason"]) for r in jobs.read_batches(spark, f"{scratch}/out/quarantine").collect()] == [(2, "excluded")]
+
+
 def test_late_rows_are_dropped_and_reported(spark, scratch):
     # Made-up feed: three rows come days behind the watermark, one row just in time.
     event = lambda seq, day, ip: (seq, dt.datetime(2026, 3, day), 18456, f"sa, wrong, [CLIENT: {ip}]")
